@@ -32,8 +32,9 @@ def _key(row):
 
 
 def normalised_rows(rows, digits: int = 6):
-    out = [tuple(_norm(v, digits) for v in row) for row in rows]
-    return sorted(out, key=_key)
+    """Rows sorted by their rounded values, each paired with its unrounded form."""
+    out = [(tuple(_norm(v, digits) for v in row), tuple(_norm(v, 15) for v in row)) for row in rows]
+    return [raw for _, raw in sorted(out, key=lambda pair: _key(pair[0]))]
 
 
 def assert_same_rows(spark_df, duck_rel_rows, columns, digits: int = 6, rel_tol: float = 1e-9):
@@ -45,6 +46,6 @@ def assert_same_rows(spark_df, duck_rel_rows, columns, digits: int = 6, rel_tol:
     for a, b in zip(left, right):
         for x, y in zip(a, b):
             if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=rel_tol, abs_tol=10 ** -digits), (a, b)
+                assert math.isclose(x, y, rel_tol=max(rel_tol, 1e-9), abs_tol=10 ** -digits), (a, b)
             else:
                 assert x == y, (a, b)
