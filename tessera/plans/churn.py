@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.stats import lower_median, roc_auc, threshold_counts
-from tessera.session import run_dir, shared_dir
+from tessera.session import list_names, path_exists, run_dir, shared_dir
 from tessera.sources.tables import read_table
 
 NUMERIC_FEATURES = ["credit_score", "age", "tenure", "balance", "num_products", "has_card", "is_active",
@@ -230,7 +230,7 @@ def write_back(scored: DataFrame, target: str) -> DataFrame:
     the same values.
     """
     spark = scored.sparkSession
-    versions = sorted(int(p[1:]) for p in (os.listdir(target) if os.path.isdir(target) else []) if p.startswith("v"))
+    versions = sorted(int(p[1:]) for p in list_names(spark, target) if p.startswith("v") and p[1:].isdigit())
     merged = scored
     if versions:
         current = spark.read.parquet(os.path.join(target, f"v{versions[-1]}"))
@@ -307,7 +307,7 @@ def churn_model_train_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _saved_or_trained(spark: SparkSession, tables_dir: str) -> PipelineModel:
     path = os.path.join(_models(spark), CHURN_MODEL_VERSION)
-    if not os.path.isdir(path):
+    if not path_exists(spark, path):
         train_churn_model(_scores(spark, tables_dir), _models(spark), CHURN_MODEL_VERSION)
     return PipelineModel.load(path)
 
