@@ -243,6 +243,11 @@ def review_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sentiment(_reviews(spark, tables_dir), lexicon_table(spark))
 
 
+def review_sentiment_by_truck_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean sentiment score and band counts per truck."""
+    return sentiment_by_truck(review_sentiment_job(spark, tables_dir))
+
+
 def review_redact_pii_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review texts with e-mails, card and phone numbers masked."""
     return redact_pii(_reviews(spark, tables_dir))
