@@ -129,6 +129,18 @@ def test_vector_search_matches_numpy(spark):
         assert [r.vec_id for r in got if r.query_id == qi] == [i for _, i in best]
 
 
+def test_vector_search_in_query_batches_equals_one_batch(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    vec_df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(200, 6)))],
+                                   "vec_id bigint, embedding array<float>")
+    q_df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(40, 6)))],
+                                 "query_id bigint, embedding array<float>")
+    whole = sorted(map(tuple, search.vector_search(vec_df, q_df, k=4).collect()))
+    monkeypatch.setattr(search, "MAX_BROADCAST_QUERY_VALUES", 60)  # forces four batches
+    batched = sorted(map(tuple, search.vector_search(vec_df, q_df, k=4).collect()))
+    assert batched == whole and len(whole) == 160
+
+
 def test_running_total_is_a_range_frame(spark):
     t = dt.datetime(2024, 1, 1)
     rows = [(1, t), (1, t), (1, t + dt.timedelta(days=1)), (2, t), (1, t + dt.timedelta(days=1, hours=5))]
