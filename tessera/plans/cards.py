@@ -89,6 +89,21 @@ def purchase_breakdowns(swipes: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("swipes"), F.sum("amount").alias("amount")))
 
 
+def spend_tiers_by_sql_function(swipes: DataFrame) -> DataFrame:
+    """``spend_tiers`` with the tier taken from the registered SQL function ``spend_tier``."""
+    from tessera.functions.sql_functions import register_spend_tier
+    fn = register_spend_tier(swipes.sparkSession)
+    return (swipes.filter(F.col("amount") > 0)
+            .groupBy("user_id")
+            .agg(F.sum("amount").alias("total_spend"), F.count(F.lit(1)).alias("purchases"))
+            .withColumn("tier", F.expr(f"{fn}(total_spend)")))
+
+
+def udf_sql_scalar_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend tier of every card user, computed by a SQL-bodied function."""
+    return spend_tiers_by_sql_function(clean_swipes(spark, tables_dir))
+
+
 def customer_spend_tiers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spend tier of every card user, from the raw swipe table in ``tables_dir``."""
     return spend_tiers(clean_swipes(spark, tables_dir))
@@ -139,3 +154,5 @@ SELECT 'category', coalesce(merchant_category, 'unknown'), kind, count(*), sum(a
 FROM kinds GROUP BY 2, 3
 UNION ALL
 SELECT 'merchant', upper(trim(merchant)), kind, count(*), sum(amount) FROM kinds GROUP BY 2, 3"""
+
+UDF_SQL_SCALAR_SQL = CUSTOMER_SPEND_TIERS_SQL
