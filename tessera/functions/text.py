@@ -91,3 +91,17 @@ def token_overlap(a: Column, b: Column) -> Column:
     """Share of the distinct terms of ``a`` that also occur in ``b`` (null when ``a`` has none)."""
     ta, tb = F.array_distinct(terms(a)), F.array_distinct(terms(b))
     return F.when(F.size(ta) > 0, F.size(F.array_intersect(ta, tb)) / F.size(ta))
+
+
+def visible_text(html: Column) -> Column:
+    """Visible text of HTML: scripts, styles, comments, head and tags removed, entities decoded."""
+    h = html
+    for pattern in (r"(?is)<script\b.*?</script\s*>", r"(?is)<style\b.*?</style\s*>", r"(?s)<!--.*?-->",
+                    r"(?is)<head\b.*?</head\s*>"):
+        h = F.regexp_replace(h, pattern, " ")
+    h = F.regexp_replace(h, r"(?s)<[^>]*>", " ")
+    # Named and numeric character references of plain text.
+    for entity, char in (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),
+                         ("&apos;", "'"), ("&amp;", "&")):
+        h = F.replace(h, F.lit(entity), F.lit(char))
+    return F.trim(F.regexp_replace(h, r"\s+", " "))

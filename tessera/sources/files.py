@@ -188,6 +188,40 @@ def list_files(spark: SparkSession, path: str, pattern: str | None = None, recur
     return files
 
 
+# File kinds the parser reads by extension; other extensions are reported as errors.
+DOCUMENT_KINDS = {"html": "html", "htm": "html", "txt": "text", "md": "text", "text": "text"}
+
+
+def parse_documents(spark: SparkSession, path: str, pattern: str | None = None, recursive: bool = True,
+                    kinds: dict[str, str] | None = None) -> DataFrame:
+    """One row per file under ``path``: (path, title, content, error).
+
+    Text files (``text``) are read as UTF-8; their title is the first non-empty line.
+    HTML files (``html``) keep their visible text, titled by the ``<title>`` element.
+    ``kinds`` maps lower-case extensions to a kind and replaces the default mapping.
+    Empty files and other extensions get an error and no content. Decoding runs in the
+    JVM, one file per row, so files are spread over tasks like any other rows.
+    """
+    from tessera.functions.text import visible_text
+    kinds = kinds or DOCUMENT_KINDS
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", recursive)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    files = reader.load(path).select("path", "length", "content")
+    ext = F.lower(F.regexp_extract("path", r"\.([^./]+)$", 1))
+    kind = F.element_at(F.create_map(*[F.lit(x) for pair in kinds.items() for x in pair]), ext)
+    raw = F.decode(F.col("content"), "UTF-8")
+    html_title = F.nullif(F.trim(F.regexp_extract(raw, r"(?is)<title[^>]*>(.*?)</title\s*>", 1)), F.lit(""))
+    text_title = F.nullif(F.trim(F.regexp_extract(raw, r"^\s*([^\r\n]*)", 1)), F.lit(""))
+    usable = (F.col("length") > 0) & kind.isNotNull()
+    return (files.withColumn("_kind", kind)
+            .select("path",
+                    F.when(usable, F.when(F.col("_kind") == "html", html_title).otherwise(text_title)).alias("title"),
+                    F.when(usable, F.when(F.col("_kind") == "html", visible_text(raw)).otherwise(raw)).alias("content"),
+                    F.when(F.col("length") == 0, F.lit("empty file"))
+                    .when(kind.isNull(), F.concat(F.lit("unsupported file type: "), ext)).alias("error")))
+
+
 def _strip_scheme(path: str) -> str:
     return path.split(":", 1)[1].lstrip("/") if "://" in path or path.startswith("file:") else path.lstrip("/")
 

@@ -101,3 +101,21 @@ def test_list_files_filters(spark):
     assert rows == {"a.txt": 3, "sub/c.txt": 5}
     only = list_files(spark, folder, names=["b.csv"]).collect()
     assert [r["relative_path"] for r in only] == ["b.csv"]
+
+
+def test_parse_documents_by_kind(spark):
+    from tessera.sources.files import parse_documents
+    folder = tempfile.mkdtemp(prefix="docs-")
+    # made-up files: a page, a text note, an unsupported type and an empty page
+    _write(folder, "page.html", "<html><head><title> Rates </title><style>p{}</style></head>"
+           "<body><p>Loan &amp; credit</p><script>x()</script></body></html>")
+    _write(folder, "note.txt", "\n\nFirst line\nsecond line\n")
+    _write(folder, "scan.pdf", "%PDF-1.4")
+    _write(folder, "blank.html", "")
+    rows = {os.path.basename(r["path"]): (r["title"], r["content"], r["error"])
+            for r in parse_documents(spark, folder).collect()}
+    assert rows["page.html"] == ("Rates", "Loan & credit", None)
+    assert rows["note.txt"] == ("First line", "\n\nFirst line\nsecond line\n", None)
+    assert rows["scan.pdf"] == (None, None, "unsupported file type: pdf")
+    # Spark's file listing may leave zero-length files out; if listed, they are flagged.
+    assert rows.get("blank.html", (None, None, "empty file")) == (None, None, "empty file")
