@@ -238,6 +238,55 @@ def review_rating_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return rating_summary(_reviews(spark, tables_dir))
 
 
+# Review aspects: (column, words that name the aspect in Spanish, English or French).
+ASPECTS = [
+    ("food_quality", "comida plato sabor food dish taste flavour nourriture plat goût"),
+    ("service", "servicio atención personal service staff attention serveur accueil"),
+    ("value", "precio valor caro barato price value expensive cheap prix valeur cher"),
+    ("atmosphere", "ambiente lugar música atmosphere place music ambiance endroit musique"),
+]
+
+# Sentences end at runs of '.', '!' or '?'.
+SENTENCE_END = "[.!?]+"
+
+
+def _band(score: F.Column) -> F.Column:
+    return F.when(score < -0.3, "negative").when(score > 0.3, "positive").otherwise("neutral")
+
+
+def aspect_sentiment(reviews: DataFrame, lexicon: DataFrame, aspects=None) -> DataFrame:
+    """Overall band and one band per named aspect for every review, aspects as columns.
+
+    A sentence mentions an aspect when it holds one of the aspect's words. The aspect's
+    score is the mean lexicon weight of the words of the sentences that mention it (0
+    when none of them carries a lexicon word); an aspect no sentence mentions is null.
+    """
+    aspects = aspects or ASPECTS
+    spark = reviews.sparkSession
+    aspect_terms = (spark.createDataFrame(aspects, "aspect string, words string")
+                    .select("aspect", F.explode(F.array_distinct(terms("words"))).alias("term")))
+    lex = bounded_broadcast(lexicon.select(F.lower("term").alias("term"), "weight"))
+    sentences = reviews.select("review_id", F.posexplode(F.split(F.coalesce("review_text", F.lit("")), SENTENCE_END))
+                               .alias("s_pos", "sentence"))
+    words = sentences.select("review_id", "s_pos", F.explode(terms("sentence")).alias("term"))
+    mentions = words.join(bounded_broadcast(aspect_terms), "term").select("review_id", "s_pos", "aspect").distinct()
+    weights = (words.join(lex, "term").groupBy("review_id", "s_pos")
+               .agg(F.sum("weight").alias("_w"), F.count(F.lit(1)).alias("_n")))
+    per_aspect = (mentions.join(weights, ["review_id", "s_pos"], "left").groupBy("review_id", "aspect")
+                  .agg(F.coalesce(F.round(F.try_divide(F.sum("_w"), F.sum("_n")), 9), F.lit(0.0)).alias("_s"))
+                  .withColumn("_band", _band(F.col("_s"))))
+    names = [a for a, _ in aspects]
+    wide = per_aspect.groupBy("review_id").pivot("aspect", names).agg(F.first("_band"))
+    overall = sentiment(reviews, lexicon).select("review_id", "truck_name", F.col("band").alias("overall"))
+    return (overall.join(wide, "review_id", "left")
+            .select("review_id", "truck_name", "overall", *[F.col(n) for n in names]))
+
+
+def review_aspect_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overall and per-aspect sentiment bands of every review."""
+    return aspect_sentiment(_reviews(spark, tables_dir), lexicon_table(spark))
+
+
 def review_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lexicon sentiment, band and triage of every review."""
     return sentiment(_reviews(spark, tables_dir), lexicon_table(spark))
@@ -297,3 +346,29 @@ b AS (SELECT *, len(regexp_extract_all(t1, '{CARD_PATTERN}')) AS n2,
 c AS (SELECT *, len(regexp_extract_all(t2, '{PHONE_PATTERN}')) AS n3,
              regexp_replace(t2, '{PHONE_PATTERN}', '[PHONE]', 'g') AS t3 FROM b)
 SELECT review_id, t3 AS redacted_text, CAST(coalesce(n1 + n2 + n3, 0) AS INTEGER) AS redactions FROM c"""
+
+REVIEW_ASPECT_SENTIMENT_SQL = """
+WITH lex(term, weight) AS (VALUES """ + ", ".join(
+    f"('{t}', {w})" for t, w in sorted(dict(DEFAULT_LEXICON).items())) + """),
+asp(aspect, words) AS (VALUES """ + ", ".join(f"('{a}', '{w}')" for a, w in ASPECTS) + """),
+aterm AS (SELECT DISTINCT aspect, unnest(list_filter(regexp_split_to_array(lower(words), '[^\\p{L}\\p{N}]+'),
+                                                      lambda x: x <> '')) AS term FROM asp),
+s AS (SELECT review_id, generate_subscripts(parts, 1) AS s_pos, unnest(parts) AS sentence
+      FROM (SELECT review_id, regexp_split_to_array(coalesce(review_text, ''), '[.!?]+') AS parts FROM food_reviews)),
+w AS (SELECT review_id, s_pos, unnest(list_filter(regexp_split_to_array(lower(sentence), '[^\\p{L}\\p{N}]+'),
+                                                  lambda x: x <> '')) AS term FROM s),
+m AS (SELECT DISTINCT review_id, s_pos, aspect FROM w JOIN aterm USING (term)),
+sw AS (SELECT review_id, s_pos, sum(weight) AS sw, count(*) AS n FROM w JOIN lex USING (term) GROUP BY 1, 2),
+pa AS (SELECT review_id, aspect, coalesce(round(sum(sw) / sum(n), 9), 0.0) AS sc
+       FROM m LEFT JOIN sw USING (review_id, s_pos) GROUP BY 1, 2),
+pb AS (SELECT review_id, aspect,
+              CASE WHEN sc < -0.3 THEN 'negative' WHEN sc > 0.3 THEN 'positive' ELSE 'neutral' END AS b FROM pa),
+ow AS (SELECT review_id, unnest(list_filter(regexp_split_to_array(lower(coalesce(review_text, '')), '[^\\p{L}\\p{N}]+'),
+                                            lambda x: x <> '')) AS term FROM food_reviews),
+os AS (SELECT review_id, round(avg(weight), 9) AS s FROM ow JOIN lex USING (term) GROUP BY review_id),
+o AS (SELECT f.review_id, f.truck_name, coalesce(os.s, 0.0) AS score FROM food_reviews f LEFT JOIN os USING (review_id))
+SELECT o.review_id, o.truck_name,
+       CASE WHEN score < -0.3 THEN 'negative' WHEN score > 0.3 THEN 'positive' ELSE 'neutral' END AS overall,
+       """ + ",\n       ".join(f"max(CASE WHEN pb.aspect = '{a}' THEN pb.b END) AS {a}" for a, _ in ASPECTS) + """
+FROM o LEFT JOIN pb USING (review_id)
+GROUP BY o.review_id, o.truck_name, o.score"""
