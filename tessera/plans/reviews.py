@@ -287,6 +287,39 @@ def review_aspect_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFra
     return aspect_sentiment(_reviews(spark, tables_dir), lexicon_table(spark))
 
 
+# Words that signal a complaint about waiting, in Spanish, English and French.
+WAITING_WORDS = "espera esperar fila lento tarde wait waited waiting queue line slow late attente attendre lent"
+
+
+def semantic_filter(df: DataFrame, text_col: str, keywords: str, min_hits: int = 1,
+                    model_fn: Callable[[pd.Series], pd.Series] | None = None) -> DataFrame:
+    """Rows of ``df`` whose text answers yes to a question.
+
+    The cheap test runs first and in the JVM: the text must hold at least ``min_hits``
+    distinct words of ``keywords``. When ``model_fn`` is given (a function from a pandas
+    Series of texts to a Series of booleans, such as a call to a language model), it
+    decides among the rows that passed, in Arrow batches, so the model never sees rows
+    the keywords already rule out.
+    """
+    wanted = F.array_distinct(terms(F.lit(keywords)))
+    hits = F.size(F.array_intersect(F.array_distinct(terms(text_col)), wanted))
+    passed = df.filter(hits >= min_hits)
+    if model_fn is None:
+        return passed
+
+    @F.pandas_udf("boolean")
+    def ask(texts: pd.Series) -> pd.Series:
+        return model_fn(texts.fillna("")).astype(bool)
+
+    return passed.filter(ask(F.col(text_col)))
+
+
+def review_waiting_complaints_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews that mention waiting, queues or slowness."""
+    return semantic_filter(_reviews(spark, tables_dir), "review_text", WAITING_WORDS).select(
+        "review_id", "truck_name", "review_text")
+
+
 def review_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lexicon sentiment, band and triage of every review."""
     return sentiment(_reviews(spark, tables_dir), lexicon_table(spark))
@@ -372,3 +405,12 @@ SELECT o.review_id, o.truck_name,
        """ + ",\n       ".join(f"max(CASE WHEN pb.aspect = '{a}' THEN pb.b END) AS {a}" for a, _ in ASPECTS) + """
 FROM o LEFT JOIN pb USING (review_id)
 GROUP BY o.review_id, o.truck_name, o.score"""
+
+REVIEW_WAITING_COMPLAINTS_SQL = """
+WITH kw AS (SELECT DISTINCT unnest(list_filter(regexp_split_to_array(lower('""" + WAITING_WORDS + """'),
+                                                                    '[^\\p{L}\\p{N}]+'), lambda x: x <> '')) AS term),
+w AS (SELECT DISTINCT review_id, unnest(list_filter(regexp_split_to_array(lower(coalesce(review_text, '')),
+                                                                          '[^\\p{L}\\p{N}]+'), lambda x: x <> '')) AS term
+      FROM food_reviews),
+h AS (SELECT review_id FROM w JOIN kw USING (term) GROUP BY review_id HAVING count(*) >= 1)
+SELECT review_id, truck_name, review_text FROM food_reviews WHERE review_id IN (SELECT review_id FROM h)"""

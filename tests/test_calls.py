@@ -46,3 +46,18 @@ def test_chunk_categories_on_odd_documents_keep_one_label_per_document(spark):
     docs = read_table(spark, os.path.join(data_root(), "odd"), "documents")
     out = calls.chunk_categories(docs, labels_table(spark, calls.DOCUMENT_LABELS))
     assert out.select("doc_id", "label").distinct().groupBy("doc_id").count().filter("count > 1").count() == 0
+
+
+def test_semantic_filter_asks_the_model_only_after_keywords(spark):
+    import pandas as pd
+    from tessera.plans.reviews import semantic_filter
+    # made-up reviews and a stand-in model that says yes when the text has an exclamation mark
+    df = spark.createDataFrame([(1, "We waited an hour in the queue!"), (2, "Slow line, but fine."),
+                                (3, "Great tacos!"), (4, None)], "review_id long, review_text string")
+    def model(texts: pd.Series) -> pd.Series:
+        return texts.str.contains("!")
+
+    kept = semantic_filter(df, "review_text", "wait waited queue line slow", min_hits=1)
+    assert sorted(r.review_id for r in kept.collect()) == [1, 2]
+    asked = semantic_filter(df, "review_text", "wait waited queue line slow", min_hits=2, model_fn=model)
+    assert [r.review_id for r in asked.collect()] == [1]
