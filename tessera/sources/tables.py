@@ -78,3 +78,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(root, name))
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """``df`` hash-partitioned by ``key`` when its scan yields fewer partitions than cores.
+
+    CPU-heavy row work (tokenising long texts) runs one task per input split. A table
+    stored as few large row groups arrives in few splits and would keep most cores idle;
+    an input that is already well split (the usual case on a cluster) is left as it is,
+    so no shuffle is added there.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
