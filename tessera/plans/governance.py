@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators.keys import top_k_per_group
+from tessera.session import run_dir
 from tessera.sources.ingest import clean_swipes
 from tessera.sources.tables import read_table
-from tessera.session import run_dir
 
 # Declared keys: table -> primary key column.
 PRIMARY_KEYS = {"bank_customers": "customer_id", "bank_accounts": "account_id", "ledger_entries": "tx_id",
@@ -302,6 +303,70 @@ def fidelity_report(parent: DataFrame, child: DataFrame, syn_parent: DataFrame,
             .withColumn("relative_diff", F.try_divide(F.col("synthetic") - F.col("original"), F.abs("original"))))
 
 
+# Tables described by the catalog job, and how many distinct values it samples per column.
+CATALOG_TABLES = ["region", "nation", "customer", "supplier", "part", "orders", "lineitem"]
+CATALOG_SAMPLES = 200
+
+
+def catalog_descriptions(tables: dict[str, DataFrame], samples: int = CATALOG_SAMPLES) -> DataFrame:
+    """Column and table entries of a data catalog, each with a written description.
+
+    Every table is unpivoted to (column, value as text) and reduced to one row per
+    distinct value with its count; the map-side step of that aggregation collapses a
+    value that fills much of a column before any shuffle. Per column come the row,
+    null and distinct counts and up to ``samples`` distinct values (the smallest in text
+    order, kept by a per-column top-k). Table entries roll the column entries up.
+    Output: level ('column' or 'table'), table_name, column_name, data_type, rows,
+    nulls, distinct_values, sample_values and description.
+    """
+    longs = []
+    for name, df in tables.items():
+        cells = F.array(*[F.struct(F.lit(f.name).alias("column_name"),
+                                   F.lit(f.dataType.simpleString()).alias("data_type"),
+                                   F.col(f"`{f.name}`").cast("string").alias("value"))
+                          for f in df.schema.fields])
+        longs.append(df.select(F.lit(name).alias("table_name"), F.explode(cells).alias("c"))
+                     .select("table_name", "c.*"))
+    long = longs[0]
+    for part in longs[1:]:
+        long = long.unionByName(part)
+    keys = ["table_name", "column_name", "data_type"]
+    values = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("n"))
+    stats = values.groupBy(*keys).agg(F.sum("n").alias("rows"),
+                                      F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0))
+                                      .alias("nulls"),
+                                      F.count("value").alias("distinct_values"))
+    picked = top_k_per_group(values.filter(F.col("value").isNotNull()), ["table_name", "column_name"],
+                             [F.asc("value")], samples, "_r")
+    sampled = (picked.groupBy("table_name", "column_name")
+               .agg(F.sort_array(F.collect_list("value")).alias("sample_values")))
+    columns = (stats.join(sampled, ["table_name", "column_name"], "left")
+               .withColumn("sample_values", F.coalesce("sample_values", F.array().cast("array<string>"))))
+    examples = F.array_join(F.slice("sample_values", 1, 5), ", ")
+    column_rows = columns.select(
+        F.lit("column").alias("level"), "table_name", "column_name", "data_type", "rows", "nulls",
+        "distinct_values", "sample_values",
+        F.format_string("Column %s of %s holds %s values: %d rows, %d nulls, %d distinct; for example %s.",
+                        "column_name", "table_name", "data_type", "rows", "nulls", "distinct_values",
+                        examples).alias("description"))
+    table_rows = (columns.groupBy("table_name")
+                  .agg(F.max("rows").alias("rows"), F.count(F.lit(1)).alias("_cols"),
+                       F.sort_array(F.collect_list("column_name")).alias("_names"))
+                  .select(F.lit("table").alias("level"), "table_name",
+                          F.lit(None).cast("string").alias("column_name"), F.lit(None).cast("string").alias("data_type"),
+                          "rows", F.lit(None).cast("bigint").alias("nulls"),
+                          F.lit(None).cast("bigint").alias("distinct_values"),
+                          F.lit(None).cast("array<string>").alias("sample_values"),
+                          F.format_string("Table %s has %d rows and %d columns: %s.", "table_name", "rows", "_cols",
+                                          F.array_join("_names", ", ")).alias("description")))
+    return column_rows.unionByName(table_rows)
+
+
+def catalog_descriptions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog entries for the columns and tables of the order-line star schema."""
+    return catalog_descriptions({n: read_table(spark, tables_dir, n) for n in CATALOG_TABLES})
+
+
 def constraint_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violations of declared keys, not-null columns and references."""
     names = {t for t in PRIMARY_KEYS} | set(NOT_NULL) | {r[2] for r in REFERENCES}
