@@ -141,6 +141,26 @@ def forecast_daily(series: DataFrame, horizon: int = 30) -> DataFrame:
             .select("category", "day", F.greatest(pred, F.lit(0.0)).alias("forecast"), "actual"))
 
 
+def regression_metrics(df: DataFrame, actual: str, predicted: str, groups: list[str]) -> DataFrame:
+    """RMSE, MAE and MAPE (a fraction, skipping zero actuals) per group and overall.
+
+    Rows without an actual value are left out. One aggregation computes all three per
+    group (``rollup`` adds the overall row, with null group columns); values are
+    rounded to 4 decimals.
+    """
+    err = F.col(predicted) - F.col(actual)
+    scored = df.filter(F.col(actual).isNotNull() & F.col(predicted).isNotNull())
+    ape = F.when(F.col(actual) != 0, F.abs(err / F.col(actual)))
+    return (scored.rollup(*groups)
+            .agg(F.count(F.lit(1)).alias("n"), F.round(F.sqrt(F.avg(err * err)), 4).alias("rmse"),
+                 F.round(F.avg(F.abs(err)), 4).alias("mae"), F.round(F.avg(ape), 4).alias("mape")))
+
+
+def ml_regression_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy of the daily category forecast on its held-out days, per category and overall."""
+    return regression_metrics(daily_sales_forecast_job(spark, tables_dir), "actual", "forecast", ["category"])
+
+
 def weekly_sales_resample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per week ending Monday, empty weeks shown as zero."""
     return weekly_resample(valid_purchases(spark, tables_dir))

@@ -62,3 +62,25 @@ def test_daily_forecast_beats_the_training_mean(spark, sf_dir):
 def test_anomaly_share_stays_low(spark, sf_dir):
     ranked = anomaly.warehouse_anomaly_ranking_job(spark, sf_dir).collect()
     assert ranked and all(r.share <= 0.10 for r in ranked)
+
+
+def test_regression_metrics_match_numpy(spark, sf_dir):
+    import numpy as np
+    from tessera.plans import shop
+    forecast = shop.daily_sales_forecast_job(spark, sf_dir).cache()
+    out = {r.category: r for r in shop.regression_metrics(forecast, "actual", "forecast", ["category"]).collect()}
+    rows = [r for r in forecast.collect() if r.actual is not None and r.forecast is not None]
+    groups = {}
+    for r in rows:
+        groups.setdefault(r.category, []).append((float(r.actual), float(r.forecast)))
+    groups[None] = [p for g in list(groups.values()) for p in g]
+    assert set(out) == set(groups)
+    for cat, pairs in groups.items():
+        a = np.array([x for x, _ in pairs])
+        f = np.array([y for _, y in pairs])
+        nz = a != 0
+        assert out[cat].n == len(pairs)
+        assert out[cat].rmse == round(float(np.sqrt(np.mean((f - a) ** 2))), 4)
+        assert out[cat].mae == round(float(np.mean(np.abs(f - a))), 4)
+        want_mape = round(float(np.mean(np.abs((f[nz] - a[nz]) / a[nz]))), 4) if nz.any() else None
+        assert (out[cat].mape is None and want_mape is None) or abs(out[cat].mape - want_mape) < 1e-4
