@@ -61,3 +61,24 @@ def test_semantic_filter_asks_the_model_only_after_keywords(spark):
     assert sorted(r.review_id for r in kept.collect()) == [1, 2]
     asked = semantic_filter(df, "review_text", "wait waited queue line slow", min_hits=2, model_fn=model)
     assert [r.review_id for r in asked.collect()] == [1]
+
+
+def test_batch_complete_sends_each_prompt_once_and_keeps_errors(spark):
+    import pandas as pd
+    from pyspark.sql import functions as F
+    from tessera.plans.rag import batch_complete
+    # made-up rows and a stand-in model that fails on one prompt
+    df = spark.createDataFrame([(1, "alpha"), (2, "beta"), (3, "alpha"), (4, "boom"), (5, None)],
+                               "id long, text string")
+
+    def model(prompts: pd.Series) -> pd.Series:
+        if (prompts == "Echo: boom").any():
+            raise ValueError("cannot answer")
+        return prompts.str.upper()
+
+    out = {r.id: (r.response, r.response_error)
+           for r in batch_complete(df, F.concat(F.lit("Echo: "), "text"), model).collect()}
+    assert out[1] == out[3] == ("ECHO: ALPHA", None)
+    assert out[2] == ("ECHO: BETA", None)
+    assert out[4] == (None, "ValueError: cannot answer")
+    assert out[5] == (None, None)
