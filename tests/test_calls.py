@@ -82,3 +82,21 @@ def test_batch_complete_sends_each_prompt_once_and_keeps_errors(spark):
     assert out[2] == ("ECHO: BETA", None)
     assert out[4] == (None, "ValueError: cannot answer")
     assert out[5] == (None, None)
+
+
+def test_aggregate_instruction_reduces_groups_of_any_size(spark):
+    import tempfile
+    from tessera.plans.rag import aggregate_instruction
+    # made-up texts: a big group, a one-text group and a group of nulls only
+    rows = [("big", f"w{i}") for i in range(300)] + [("one", "solo"), ("none", None)]
+    df = spark.createDataFrame(rows, "g string, t string")
+
+    def merge(texts):
+        # stand-in model: keeps every word once, sorted, so the final text shows what reached it
+        return " ".join(sorted({w for t in texts for w in t.split()}))
+
+    out = {r.g: r.t for r in aggregate_instruction(df, "g", "t", merge, tempfile.mkdtemp(prefix="agg-"),
+                                                   budget_chars=50).collect()}
+    assert set(out) == {"big", "one"}
+    assert out["one"] == "solo"
+    assert sorted(out["big"].split()) == sorted(f"w{i}" for i in range(300))
