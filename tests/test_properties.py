@@ -201,3 +201,24 @@ def test_synthesized_table_keeps_shape_and_keys(spark, sf_dir):
     assert report["orphan_child_rows"].synthetic == report["orphan_child_rows"].original
     segments = {r.segment for r in syn_c.select("segment").distinct().collect()}
     assert segments <= {r.segment for r in customers.select("segment").distinct().collect()}
+
+
+def test_asof_join_matches_brute_force(spark):
+    import random
+    from tessera.operators.windows import asof_join
+    rnd = random.Random(4)
+    t0 = dt.datetime(2024, 3, 1)
+    # made-up feature changes and lookups: a hot key, ties in time, null keys, days without features
+    feats = [(rnd.choice([1, 1, 1, 2, 3, None]), t0 + dt.timedelta(hours=rnd.randrange(0, 24 * 6)), float(i))
+             for i in range(300)]
+    feats.append((1, feats[0][1], 999.0))
+    spine = [(i, rnd.choice([1, 2, 3, 4, None]), t0 + dt.timedelta(hours=rnd.randrange(-5, 24 * 8)))
+             for i in range(400)]
+    fdf = spark.createDataFrame(feats, "k int, ts timestamp, v double")
+    sdf = spark.createDataFrame(spine, "id int, k int, ts timestamp")
+    got = {r.id: r.v for r in asof_join(sdf, fdf, ["k"], "ts").collect()}
+    assert len(got) == len(spine)
+    for i, k, t in spine:
+        cands = [(ft, v) for fk, ft, v in feats if k is not None and fk == k and ft <= t]
+        want = max(cands)[1] if cands else None
+        assert got[i] == want, (i, k, t)
