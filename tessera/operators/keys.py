@@ -46,3 +46,19 @@ def top_k(df: DataFrame, order: Sequence[ColumnLike], k: int, rank_col: str = "r
     best = df.orderBy(*_cols(order)).limit(k)
     w = Window.orderBy(*_cols(order))
     return best.withColumn(rank_col, F.row_number().over(w).cast("int"))
+
+
+def not_in(df: DataFrame, col: str, other: DataFrame, other_col: str) -> DataFrame:
+    """Rows of ``df`` whose ``col`` is NOT IN ``other.other_col``, with SQL's null rules.
+
+    One null in ``other`` empties the result; a null ``col`` is kept only when ``other``
+    is empty. Non-null keys use an anti join; the two counts that decide the null cases
+    are one broadcast row, so nothing is collected.
+    """
+    counts = other.agg(F.count(F.lit(1)).alias("_n"),
+                       F.count_if(F.col(other_col).isNull()).alias("_nulls"))
+    present = other.select(F.col(other_col).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
+    kept = df.join(present, df[col] == present["_k"], "left_anti")
+    return (kept.crossJoin(F.broadcast(counts))
+            .filter((F.col("_n") == 0) | ((F.col("_nulls") == 0) & F.col(col).isNotNull()))
+            .drop("_n", "_nulls"))

@@ -222,3 +222,21 @@ def test_asof_join_matches_brute_force(spark):
         cands = [(ft, v) for fk, ft, v in feats if k is not None and fk == k and ft <= t]
         want = max(cands)[1] if cands else None
         assert got[i] == want, (i, k, t)
+
+
+def test_not_in_follows_sql_null_rules(spark):
+    import duckdb
+    from tessera.operators.keys import not_in
+    left = [(1,), (2,), (None,), (4,)]
+    cases = {"plain": [(2,), (3,)], "with_null": [(2,), (None,)], "empty": []}
+    con = duckdb.connect()
+    con.execute("CREATE TABLE l AS SELECT * FROM (VALUES (1), (2), (NULL), (4)) t(a)")
+    for name, right in cases.items():
+        con.execute("CREATE OR REPLACE TABLE r (b INTEGER)")
+        if right:
+            con.executemany("INSERT INTO r VALUES (?)", right)
+        want = [r[0] for r in con.sql("SELECT a FROM l WHERE a NOT IN (SELECT b FROM r)").fetchall()]
+        ldf = spark.createDataFrame(left, "a int")
+        rdf = spark.createDataFrame(right, "b int")
+        got = sorted((r.a for r in not_in(ldf, "a", rdf, "b").collect()), key=lambda v: (v is None, v))
+        assert got == sorted(want, key=lambda v: (v is None, v)), name
