@@ -144,10 +144,10 @@ def window_starts(offsets: np.ndarray, size: int) -> np.ndarray:
     return np.flatnonzero(np.arange(len(last)) <= last)
 
 
-def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Slices of a text column: first row, row after the last, their bytes, each text's end.
 
-    Nulls count as empty texts.
+    A slice has ``size`` bytes at most, or one text. Nulls count as empty texts.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -159,7 +159,7 @@ def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int, n
     data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, dtype=np.uint8)
     first = 0
     while first < len(texts):
-        after = int(np.searchsorted(bounds, bounds[first] + SLICE_BYTES, side="right")) - 1
+        after = int(np.searchsorted(bounds, bounds[first] + size, side="right")) - 1
         after = min(max(after, first + 1), len(texts))
         yield first, after, data[bounds[first]:bounds[after]], bounds[first + 1:after + 1] - bounds[first]
         first = after
