@@ -20,7 +20,8 @@ from pyspark.sql.types import LongType, StructType
 from tessera.llm.words import text_slices
 from tessera.sources.tables import read_table
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 16 << 20
+ENCODE_ROWS = 10_000
 VOCABULARY = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
 
@@ -41,13 +42,18 @@ def load_tokenizer(description: str):
 def lengths(texts: pa.Array, description: str) -> np.ndarray:
     """The number of tokens of each text, without begin, end or other added tokens."""
     tokenizer, splits = load_tokenizer(description)
-    count = lambda batch: np.array([len(e.ids) for e in tokenizer.encode_batch_fast(batch, add_special_tokens=False)],
-                                   dtype=np.int64)
+
+    def count(texts: pa.Array) -> np.ndarray:
+        found = [len(encoding) for first in range(0, len(texts), ENCODE_ROWS)
+                 for encoding in tokenizer.encode_batch_fast(
+                     texts.slice(first, ENCODE_ROWS).to_pylist(), add_special_tokens=False)]
+        return np.array(found, dtype=np.int64)
+
     if not splits:
-        return count(texts.to_pylist())
+        return count(texts)
     words = pc.ascii_split_whitespace(texts)
     distinct = words.flatten().dictionary_encode()
-    sums = np.concatenate(([0], np.cumsum(count(distinct.dictionary.to_pylist())[distinct.indices.to_numpy()])))
+    sums = np.concatenate(([0], np.cumsum(count(distinct.dictionary)[distinct.indices.to_numpy()])))
     return np.diff(sums[words.offsets.to_numpy() - words.offsets[0].as_py()])
 
 
