@@ -48,13 +48,16 @@ THRESHOLD = 0.2
 
 
 class BlockReader(HTMLParser):
-    """Collects text blocks with the elements around them; unclosed tags are ended as browsers do."""
+    """Collects text blocks with the elements around them; unclosed tags are ended as browsers do.
+
+    Text in parts that are never the article is left out.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]
         self.elements = 0
-        self.blocks: list[tuple[tuple[tuple[str, int], ...], bool, str, int]] = []
+        self.blocks: list[tuple[tuple[tuple[str, int], ...], str, int]] = []
         self.text: list[str] = []
         self.linked = 0
 
@@ -62,7 +65,7 @@ class BlockReader(HTMLParser):
         text = " ".join("".join(self.text).split())
         if text:
             path = tuple((tag, number) for tag, number, _ in self.open if tag in BLOCKS)
-            self.blocks.append((path, self.open[-1][2], text, self.linked))
+            self.blocks.append((path, text, self.linked))
         self.text, self.linked = [], 0
 
     def close(self) -> None:
@@ -73,7 +76,8 @@ class BlockReader(HTMLParser):
         """End the nearest open element with one of ``tags``, and all inside it."""
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at][0] in tags:
-                self.end_block()
+                if any(tag in BLOCKS for tag, _, _ in self.open[at:]):
+                    self.end_block()
                 del self.open[at:]
                 return
             if self.open[at][0] in scopes:
@@ -102,6 +106,8 @@ class BlockReader(HTMLParser):
             self.leave({tag}, set() if tag in BLOCKS else BLOCKS)
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][2]:
+            return
         self.text.append(data)
         if any(tag == "a" for tag, _, _ in self.open):
             self.linked += len(data)
@@ -112,7 +118,7 @@ def main_text(html: str | None) -> str:
     reader = BlockReader()
     reader.feed(html or "")
     reader.close()
-    blocks = [(path, text, linked) for path, other, text, linked in reader.blocks if not other]
+    blocks = reader.blocks
     if not blocks:
         return ""
     names = ["/".join(tag for tag, _ in path) for path, _, _ in blocks]
