@@ -297,12 +297,14 @@ def span_words(spans: str) -> Column:
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, max_coverage: float = MAX_COVERAGE) -> DataFrame:
-    """``docs`` without benchmark passages: each is cut from its text.
+    """``docs`` without benchmark passages: each is cut from its text, and ``n_chars`` follows.
 
     Documents with more than ``max_coverage`` of their words in such passages go as a whole.
     Untouched documents stay as they are, those with null texts too.
     """
     found = benchmark_matches(docs, items)
-    hit = span_words("spans")
-    cleaned = found.filter(hit <= max_coverage * F.col("n_words"))
-    return cleaned.withColumn("text", F.col("clean_text")).select(*docs.columns)
+    cleaned = found.filter(span_words("spans") <= max_coverage * F.col("n_words"))
+    changed = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
+    touched = F.size("spans") > 0
+    return cleaned.select(*(F.when(touched, changed[c]).otherwise(F.col(c)).alias(c) if c in changed else c
+                            for c in docs.columns))
