@@ -26,7 +26,6 @@ from tessera.sources.tables import read_table
 WINDOW = 50
 CODES = byte_codes(space_separated(), lower=False)
 SPANS = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
-WINDOWS = pa.struct([("anchor", pa.int64()), ("hash", pa.int64())])
 
 
 def window_anchors(found: Words, window: int) -> np.ndarray:
@@ -50,7 +49,7 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     Null and empty texts have no words. Documents without an id lose nothing and take nothing
     from others. Rows that repeat an id count as one document, and each gets its own result.
-    Equal windows are recognised by two independent 64-bit hashes.
+    Equal windows are recognised by a 64-bit hash.
     """
     spark = docs.sparkSession
     added = StructType.fromDDL("n_words bigint, spans array<struct<first:bigint,end:bigint>>, clean_text string")
@@ -61,21 +60,24 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     ids.mapInArrow(_anchor_rows(window), "anchor bigint, doc bigint").write.parquet(f"{work}/anchors")
     anchors = spark.read.parquet(f"{work}/anchors")
     shared = anchors.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).filter("low < high")
-    wanted = (anchors.join(shared.select("anchor"), "anchor").groupBy(F.col("doc").alias("_doc"))
-              .agg(F.collect_set("anchor").alias("_anchors")))
+    wanted = (anchors.join(shared, "anchor").groupBy(F.col("doc").alias("_doc"))
+              .agg(F.collect_set(F.when(F.col("doc") == F.col("low"), F.col("anchor"))).alias("_first"),
+                   F.collect_set(F.when(F.col("doc") > F.col("low"), F.col("anchor"))).alias("_later")))
 
+    # Only windows of later holders of an anchor can be repeats; the others are there to compare with.
     filed = docs.join(wanted, docs[doc_id] == wanted["_doc"], "left").drop("_doc")
-    with_windows = StructType([*docs.schema, *StructType.fromDDL("_windows array<struct<anchor:bigint,hash:bigint>>")])
-    filed.mapInArrow(_window_rows(window, text, docs.columns), with_windows).write.parquet(f"{work}/windows")
-    filed = spark.read.schema(with_windows).parquet(f"{work}/windows")
+    filed.mapInArrow(_window_rows(window, text, filed.columns), filed.schema).write.parquet(f"{work}/windows")
+    filed = spark.read.schema(filed.schema).parquet(f"{work}/windows")
 
-    windows = filed.select(F.col(doc_id).alias("_doc"), F.inline("_windows"))
-    first = windows.groupBy("anchor", "hash").agg(F.min("_doc").alias("low"), F.max("_doc").alias("high"))
-    repeated = (windows.join(first.filter("low < high"), ["anchor", "hash"]).filter("_doc > low")
+    holders = filed.select(F.col(doc_id).alias("doc"), F.explode(F.concat("_first", "_later")).alias("hash"))
+    first = holders.groupBy("hash").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).filter("low < high")
+    later = filed.select(F.col(doc_id).alias("_doc"), F.explode("_later").alias("hash"))
+    repeated = (later.join(first, "hash").filter("_doc > low")
                 .groupBy("_doc").agg(F.collect_set("hash").alias("_repeated")))
-    suspects = filed.filter("_windows is not null").drop("_windows")
+    suspects = filed.filter("size(_later) > 0").drop("_first", "_later")
     joined = suspects.join(repeated, suspects[doc_id] == repeated["_doc"], "left").drop("_doc")
-    others = filed.filter("_windows is null").drop("_windows").withColumn("_repeated", F.lit(None).cast("array<bigint>"))
+    others = (filed.filter("_later is null or size(_later) = 0").drop("_first", "_later")
+              .withColumn("_repeated", F.lit(None).cast("array<bigint>")))
     result = StructType([*docs.schema, *added])
     return joined.unionByName(others).mapInArrow(_span_rows(window, text, result.names), result)
 
@@ -100,33 +102,27 @@ def _anchor_rows(window: int):
 
 
 def _window_rows(window: int, text: str, columns: list[str]):
-    """Adds the hashes of the windows whose anchor is among the row's shared anchors."""
+    """Replaces the anchors in ``_first`` and ``_later`` by the hashes of the windows filed under them."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shared = batch.column("_anchors")
-            found_windows = []
+            own: dict[str, list] = {"_first": [None] * len(batch), "_later": [None] * len(batch)}
+            marked = batch.column("_first").is_valid().to_numpy(zero_copy_only=False)
             for first, after, data, ends in text_slices(batch.column(text)):
-                hashes = np.zeros((0, 2), dtype=np.int64)
-                counts = np.zeros(after - first, dtype=np.int64)
-                if shared.slice(first, after - first).null_count < after - first:
-                    found = Words(data, ends, CODES)
-                    anchors, rolled = window_anchors(found, window), rolling(found.hashes, window)
-                    picked = []
-                    for row in range(after - first):
-                        begin, end = found.offsets[row], found.offsets[row + 1] - window + 1
-                        if end > begin and shared[first + row].is_valid:
-                            known = shared[first + row].values.to_numpy().view(np.uint64)
-                            at = begin + np.flatnonzero(np.isin(anchors[begin:end], known))
-                            own, places = np.unique(rolled[at], return_index=True)
-                            picked.append(np.stack([anchors[at[places]], own], axis=1).view(np.int64))
-                            counts[row] = len(own)
-                    hashes = np.concatenate([hashes, *picked])
-                pairs = pa.StructArray.from_arrays(
-                    [pa.array(hashes[:, 0].copy()), pa.array(hashes[:, 1].copy())], fields=list(WINDOWS))
-                found_windows.append(lists_of(pairs, counts, empty_as_null=True))
+                if not marked[first:after].any():
+                    continue
+                found = Words(data, ends, CODES)
+                anchors, rolled = window_anchors(found, window), rolling(found.hashes, window)
+                for row in np.flatnonzero(marked[first:after]).tolist():
+                    begin = found.offsets[row]
+                    end = max(found.offsets[row + 1] - window + 1, begin)
+                    for name, hashes in own.items():
+                        known = batch.column(name)[first + row].values.to_numpy().view(np.uint64)
+                        picked = np.isin(anchors[begin:end], known)
+                        hashes[first + row] = np.unique(rolled[begin:end][picked]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in columns), pa.concat_arrays(found_windows)], names=[*columns, "_windows"])
+                [pa.array(own[c], pa.list_(pa.int64())) if c in own else batch.column(c) for c in columns],
+                names=columns)
 
     return rows
 

@@ -165,8 +165,7 @@ def text_slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> I
         first = after
 
 
-def lists_of(values: pa.Array, counts: np.ndarray, empty_as_null: bool = False) -> pa.ListArray:
+def lists_of(values: pa.Array, counts: np.ndarray) -> pa.ListArray:
     """A list column whose i-th row holds the next ``counts[i]`` of ``values``."""
     offsets = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
-    empty = pa.array(counts == 0) if empty_as_null else None
-    return pa.ListArray.from_arrays(pa.array(offsets), values, mask=empty)
+    return pa.ListArray.from_arrays(pa.array(offsets), values)
