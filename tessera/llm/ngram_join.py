@@ -32,6 +32,8 @@ CODES = byte_codes(space_separated(), lower=True)
 CELL_BITS = 20
 SLICES = 16
 FRAGMENTS = 4
+# Bits of the table that rules out documents without a possible partner: 8 MB whatever the input.
+ID_BITS = 1 << 26
 
 
 def gram_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -111,45 +113,39 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     id reachable by links, its own included).
 
     Null, empty and blank texts have an empty set, link with nothing and keep their own id.
-    Rows without an id take part and get their group's smallest id. Rows that repeat an id
-    are compared one by one.
+    A row without an id links only with equal sets, and gets the group of these if there is one.
+    Rows that repeat an id are compared one by one.
     """
     spark = docs.sparkSession
     work = run_dir(spark, "similar-documents")
     docs = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
     order = spark.sparkContext.broadcast(gram_order(docs, size))
 
-    docs.mapInArrow(_profiles(order, size, percent), "doc bigint, node binary, n bigint, prefix array<bigint>"
+    docs.mapInArrow(_profiles(order, size, percent), "doc bigint, node bigint, n bigint, prefix array<bigint>"
                     ).write.parquet(f"{work}/profiles")
     profiles = spark.read.parquet(f"{work}/profiles")
     nodes = profiles.filter("node is not null").groupBy("node").agg(F.min("doc").alias("first"))
     prefixes = (profiles.filter("node is not null").select("node", "n", "prefix").dropDuplicates(["node"])
                 .select("node", "n", F.posexplode("prefix").alias("at", "gram")))
-    centres = (prefixes.groupBy("gram").agg(F.count("*").alias("holders"), F.min(F.struct("at", "node", "n")).alias("c"))
-               .filter("holders > 1").select("gram", "c"))
-    prefixes.join(centres, "gram").write.parquet(f"{work}/members")
+    shared = prefixes.groupBy("gram").count().filter("count > 1").select("gram")
+    prefixes.join(shared, "gram").write.parquet(f"{work}/members")
     members = spark.read.parquet(f"{work}/members")
 
-    _segments(docs, profiles, members, order, size).write.parquet(f"{work}/segments")
-    segments = spark.read.parquet(f"{work}/segments")
-
-    a, b = members.alias("a"), members.alias("b")
-    to_centre = members.filter("node != c.node").filter(
+    centres = members.groupBy("gram").agg(F.min(F.struct("at", "node", "n")).alias("c"))
+    to_centre = members.join(centres, "gram").filter("node != c.node").filter(
         _may_link(F.col("n"), F.col("at"), F.col("c.n"), F.col("c.at"), percent)
-    ).select(F.col("node").alias("one"), F.col("c.node").alias("other"), F.col("n"), F.col("c.n").alias("m"))
-    _linked(to_centre, segments, percent).write.parquet(f"{work}/centre-links")
-    links = spark.read.parquet(f"{work}/centre-links")
+    ).select(F.col("node").alias("one"), F.col("c.node").alias("other"), "n", F.col("c.n").alias("m"))
+    links = _linked(to_centre, docs, profiles, order, size, percent, f"{work}/centre")
     roots = connected_components(links)
 
     placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     split = placed.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
-    open_members = placed.join(split.select("gram"), "gram").select("gram", "node", "n", "at", "root")
-    a, b = open_members.alias("a"), open_members.alias("b")
+    apart = placed.join(split.select("gram"), "gram")
+    a, b = apart.alias("a"), apart.alias("b")
     across = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.root") < F.col("b.root"))
                     & _may_link(F.col("a.n"), F.col("a.at"), F.col("b.n"), F.col("b.at"), percent)
-                    ).select(F.col("a.node").alias("one"), F.col("b.node").alias("other"), F.col("a.n"), F.col("b.n").alias("m"))
-    _linked(across, segments, percent).write.parquet(f"{work}/other-links")
-    others = spark.read.parquet(f"{work}/other-links")
+                    ).select(F.col("a.node").alias("one"), F.col("b.node").alias("other"), "a.n", F.col("b.n").alias("m"))
+    others = _linked(across, docs, profiles, order, size, percent, f"{work}/across")
     if not others.isEmpty():
         roots = connected_components(links.union(others))
 
@@ -170,47 +166,75 @@ def _may_link(n: Column, at: Column, m: Column, other_at: Column, percent: int)
     return most * (100 + percent) >= (n + m) * percent
 
 
-def _linked(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, order: Broadcast, size: int, percent: int,
+            work: str) -> DataFrame:
     """The pairs whose overlaps, counted per fragment and summed, reach the threshold."""
+    spark = docs.sparkSession
+    pairs.distinct().write.parquet(f"{work}-pairs")
+    pairs = spark.read.parquet(f"{work}-pairs")
+    _segments(docs, profiles, pairs, order, size).write.parquet(f"{work}-segments")
+    segments = spark.read.parquet(f"{work}-segments")
     one = segments.select(F.col("node").alias("one"), "fragment", F.col("grams").alias("left"))
     other = segments.select(F.col("node").alias("other"), "fragment", F.col("grams").alias("right"))
-    shared = F.sum(F.size(F.array_intersect("left", "right")))
-    return (pairs.distinct().join(one, "one").join(other, ["other", "fragment"])
-            .groupBy("one", "other", "n", "m").agg(shared.alias("shared"))
-            .filter(f"shared * 100 >= (n + m - shared) * {percent}").select("one", "other"))
-
-
-def _segments(docs: DataFrame, profiles: DataFrame, members: DataFrame, order: Broadcast, size: int) -> DataFrame:
-    """The sets of all nodes in ``members``, one row per node and fragment that it has n-grams in."""
-    nodes = members.select("node").distinct()
+    # A document that is there twice gives the same partial count twice; it counts once.
+    partial = (pairs.join(one, "one").join(other, ["other", "fragment"])
+               .select("one", "other", "n", "m", "fragment", F.size(F.array_intersect("left", "right")).alias("shared"))
+               .groupBy("one", "other", "n", "m", "fragment").agg(F.max("shared").alias("shared")))
+    (partial.groupBy("one", "other", "n", "m").agg(F.sum("shared").alias("shared"))
+     .filter(f"shared * 100 >= (n + m - shared) * {percent}").select("one", "other").write.parquet(f"{work}-links"))
+    return spark.read.parquet(f"{work}-links")
+
+
+def _segments(docs: DataFrame, profiles: DataFrame, pairs: DataFrame, order: Broadcast, size: int) -> DataFrame:
+    """The sets of all nodes in ``pairs``, one row per node and fragment that it has n-grams in."""
+    nodes = pairs.select(F.explode(F.array("one", "other")).alias("node")).distinct()
     wanted = profiles.join(nodes, "node").groupBy("node").agg(F.min("doc").alias("doc"))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranked = order.value
         for batch in batches:
             names, fragments, counts, grams = [], [], [], []
-            for hashes in gram_sets(batch.column("text"), size):
+            for node, hashes in zip(batch.column("node").to_pylist(), gram_sets(batch.column("text"), size)):
+                if node_name(hashes) != node:  # another text with the same id
+                    continue
                 keys = ranked.keys(hashes)
                 for number, part in enumerate(np.split(keys, np.searchsorted(keys, ranked.cuts))):
                     if len(part):
-                        names.append(node_name(hashes))
+                        names.append(node)
                         fragments.append(number)
                         counts.append(len(part))
                         grams.append(part)
             if grams:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(names, pa.binary()), pa.array(fragments, pa.int32()),
+                    [pa.array(names, pa.int64()), pa.array(fragments, pa.int32()),
                      lists_of(pa.array(np.concatenate(grams).view(np.int64)), np.array(counts))],
                     names=["node", "fragment", "grams"])
 
-    texts = docs.join(wanted.select("doc").distinct(), "doc", "left_semi").select("text")
-    found = texts.mapInArrow(rows, "node binary, fragment int, grams array<bigint>")
-    return found.join(nodes, "node", "left_semi").dropDuplicates(["node", "fragment"])
+    candidates = _with_marked_ids(docs, wanted)
+    return candidates.join(wanted, "doc").select("node", "text").mapInArrow(rows, "node bigint, fragment int, grams array<bigint>")
+
+
+def _with_marked_ids(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``docs`` without most of those that aren't in ``wanted``, so that a join shuffles few texts."""
+    slot = F.pmod("doc", F.lit(ID_BITS))
+    parts = wanted.groupBy(F.expr(f"pmod(doc, {ID_BITS}) div 32768").alias("part")).agg(
+        F.bitmap_construct_agg(slot % 32768).alias("bits")).collect()
+    marks = np.zeros((ID_BITS // 32768, 4096), dtype=np.uint8)
+    for row in parts:
+        marks[row["part"]] = np.frombuffer(row["bits"], dtype=np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(marks.ravel())
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = batch.column("doc").to_numpy() % ID_BITS
+            yield batch.filter(pa.array((shared.value[slots >> 3] >> (slots & 7)) & 1 == 1))
+
+    return docs.filter("doc is not null").mapInArrow(rows, docs.schema)
 
 
-def node_name(hashes: np.ndarray) -> bytes:
-    """A 128-bit digest of a set, equal for equal sets."""
-    return hashlib.blake2b(hashes.tobytes(), digest_size=16).digest()
+def node_name(hashes: np.ndarray) -> int:
+    """A 64-bit digest of a set, equal for equal sets."""
+    return int.from_bytes(hashlib.blake2b(hashes.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
 def _profiles(order: Broadcast, size: int, percent: int):
@@ -229,7 +253,7 @@ def _profiles(order: Broadcast, size: int, percent: int):
                 counts.append(prefix)
                 prefixes.append(ranked.keys(hashes)[:prefix])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), pa.array(names, pa.binary()), pa.array(sizes, pa.int64()),
+                [batch.column("doc"), pa.array(names, pa.int64()), pa.array(sizes, pa.int64()),
                  lists_of(pa.array(np.concatenate(prefixes).view(np.int64)), np.array(counts))],
                 names=["doc", "node", "n", "prefix"])
 

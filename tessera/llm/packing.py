@@ -78,7 +78,7 @@ def pack(lengths: DataFrame, doc_id: str = "doc_id", n_tokens: str = "n_tokens",
     within = Window.partitionBy("bound", "shard").orderBy("doc", "first_token")
     numbered = (placed.withColumn("number", F.row_number().over(within) - 1)
                 .join(F.broadcast(starts), F.col("bound").eqNullSafe(F.col("b")) & (F.col("shard") == F.col("s"))))
-    rows = F.greatest(F.floor(F.lit(batch_tokens) / F.col("bound")), F.lit(1))
+    rows = F.when(F.col("bound") > batch_tokens, 1).otherwise(F.floor(F.lit(batch_tokens) / F.col("bound")))
     return numbered.select(
         F.col("doc").alias(doc_id), "first_token", F.col("tokens").alias("n_tokens"), F.col("bound").alias("padded_to"),
         F.floor((F.col("start") + F.col("number")) / rows).alias("batch"))
