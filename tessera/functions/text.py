@@ -13,6 +13,8 @@ each is a substring and together they cover the text in order.
 
 from __future__ import annotations
 
+from html import unescape
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -100,8 +102,5 @@ def visible_text(html: Column) -> Column:
                     r"(?is)<head\b.*?</head\s*>"):
         h = F.regexp_replace(h, pattern, " ")
     h = F.regexp_replace(h, r"(?s)<[^>]*>", " ")
-    # Named and numeric character references of plain text.
-    for entity, char in (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),
-                         ("&apos;", "'"), ("&amp;", "&")):
-        h = F.replace(h, F.lit(entity), F.lit(char))
-    return F.trim(F.regexp_replace(h, r"\s+", " "))
+    decode = F.pandas_udf(lambda texts: texts.map(unescape, na_action="ignore"), StringType())
+    return F.trim(F.regexp_replace(decode(h), r"[\s\u00a0]+", " "))

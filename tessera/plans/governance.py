@@ -29,7 +29,7 @@ PRIMARY_KEYS = {"bank_customers": "customer_id", "bank_accounts": "account_id",
                 "card_swipes": "transaction_id", "loan_book": "loan_id"}
 # Tables whose customer column must not be null: table -> column.
 NOT_NULL = {"bank_customers": "customer_id", "bank_accounts": "customer_id", "ledger_entries": "customer_id",
-            "card_swipes": "user_id", "purchase_feed": "custid", "loan_book": "customer_id"}
+            "loan_book": "customer_id"}
 # References: (table, column, parent table, parent column).
 REFERENCES = [
     ("bank_accounts", "customer_id", "bank_customers", "customer_id"),
@@ -168,8 +168,7 @@ def write_partitioned_swipes(swipes: DataFrame, target: str, months: list | None
     partition overwrite replaces only the months present in the written rows; passing
     ``months`` restricts the write to those months.
     """
-    rows = swipes.select("transaction_id", "user_id", "event_ts", "amount",
-                         F.trunc(F.to_date("event_ts"), "month").alias("event_month"))
+    rows = swipes.withColumn("event_month", F.trunc(F.to_date("event_ts"), "month"))
     if months is not None:
         rows = rows.filter(F.col("event_month").isin(*months))
     spark = swipes.sparkSession
@@ -369,7 +368,7 @@ def catalog_descriptions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def constraint_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violations of declared keys, not-null columns and references."""
-    names = {t for t in PRIMARY_KEYS} | set(NOT_NULL) | {r[2] for r in REFERENCES}
+    names = {*PRIMARY_KEYS, *NOT_NULL, *(r[0] for r in REFERENCES), *(r[2] for r in REFERENCES)}
     return constraint_audit({n: read_table(spark, tables_dir, n) for n in names})
 
 

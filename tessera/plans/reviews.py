@@ -80,7 +80,7 @@ def sentiment_by_truck(scored: DataFrame) -> DataFrame:
 
 
 # Redaction patterns, applied in this order: e-mail, card number, phone number.
-EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL_PATTERN = r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
 CARD_PATTERN = r"\d(?:[ -]?\d){12,18}"
 PHONE_PATTERN = r"\+?\d(?: ?\d){8,11}"
 
