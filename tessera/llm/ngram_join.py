@@ -9,6 +9,7 @@ their first, rarest n-grams. Documents with equal sets are one node throughout.
 that share a prefix n-gram, each is first compared with the one that has the fewest rarer
 n-grams, the least edited copy. Only nodes that this leaves in different components are then
 compared with each other. So large groups of copies need few comparisons and no link is lost.
+Prefixes are the first part to be counted: a pair that shares too little there is done.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ SLICES = 16
 FRAGMENTS = 4
 # Bits of the table that rules out documents without a possible partner: 8 MB whatever the input.
 ID_BITS = 1 << 26
+# The sides of pairs that a node is on.
+ONE, OTHER = 1, 2
 
 
 def gram_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -125,17 +128,20 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                     ).write.parquet(f"{work}/profiles")
     profiles = spark.read.parquet(f"{work}/profiles")
     nodes = profiles.filter("node is not null").groupBy("node").agg(F.min("doc").alias("first"))
-    prefixes = (profiles.filter("node is not null").select("node", "n", "prefix").dropDuplicates(["node"])
-                .select("node", "n", F.posexplode("prefix").alias("at", "gram")))
+    (profiles.filter("node is not null").select("node", "n", "prefix").dropDuplicates(["node"])
+     .write.parquet(f"{work}/sets"))
+    prefixes = spark.read.parquet(f"{work}/sets").select("node", "n", F.posexplode("prefix").alias("at", "gram"))
     shared = prefixes.groupBy("gram").count().filter("count > 1").select("gram")
     prefixes.join(shared, "gram").write.parquet(f"{work}/members")
     members = spark.read.parquet(f"{work}/members")
+    members.groupBy("node").agg(F.collect_list("gram").alias("rare")).write.parquet(f"{work}/rare")
+    rare = spark.read.parquet(f"{work}/rare")
 
     centres = members.groupBy("gram").agg(F.min(F.struct("at", "node", "n")).alias("c"))
     to_centre = members.join(centres, "gram").filter("node != c.node").filter(
         _may_link(F.col("n"), F.col("at"), F.col("c.n"), F.col("c.at"), percent)
     ).select(F.col("node").alias("one"), F.col("c.node").alias("other"), "n", F.col("c.n").alias("m"))
-    links = _linked(to_centre, docs, profiles, order, size, percent, f"{work}/centre")
+    links = _linked(_still_open(to_centre, rare, percent), docs, profiles, order, size, percent, f"{work}/centre")
     roots = connected_components(links)
 
     placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -145,7 +151,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     across = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.root") < F.col("b.root"))
                     & _may_link(F.col("a.n"), F.col("a.at"), F.col("b.n"), F.col("b.at"), percent)
                     ).select(F.col("a.node").alias("one"), F.col("b.node").alias("other"), "a.n", F.col("b.n").alias("m"))
-    others = _linked(across, docs, profiles, order, size, percent, f"{work}/across")
+    others = _linked(_still_open(across, rare, percent), docs, profiles, order, size, percent, f"{work}/across")
     if not others.isEmpty():
         roots = connected_components(links.union(others))
 
@@ -166,16 +172,31 @@ def _may_link(n: Column, at: Column, m: Column, other_at: Column, percent: int)
     return most * (100 + percent) >= (n + m) * percent
 
 
+def _still_open(pairs: DataFrame, rare: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs that can reach the threshold, given all they share of their prefixes.
+
+    The prefix that ends first holds all they share up to its end. Beyond it, they share at most
+    the rest of its set, which is no more than the rest of the larger set.
+    """
+    rest = F.ceil(F.greatest("n", "m") * percent / 100) - 1
+    most = F.size(F.array_intersect("left", "right")) + rest
+    return (pairs.distinct().join(rare.select(F.col("node").alias("one"), F.col("rare").alias("left")), "one")
+            .join(rare.select(F.col("node").alias("other"), F.col("rare").alias("right")), "other")
+            .filter(most * (100 + percent) >= (F.col("n") + F.col("m")) * percent).select("one", "other", "n", "m"))
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, order: Broadcast, size: int, percent: int,
             work: str) -> DataFrame:
     """The pairs whose overlaps, counted per fragment and summed, reach the threshold."""
     spark = docs.sparkSession
-    pairs.distinct().write.parquet(f"{work}-pairs")
+    pairs.write.parquet(f"{work}-pairs")
     pairs = spark.read.parquet(f"{work}-pairs")
     _segments(docs, profiles, pairs, order, size).write.parquet(f"{work}-segments")
     segments = spark.read.parquet(f"{work}-segments")
-    one = segments.select(F.col("node").alias("one"), "fragment", F.col("grams").alias("left"))
-    other = segments.select(F.col("node").alias("other"), "fragment", F.col("grams").alias("right"))
+    one = segments.filter(F.col("sides").bitwiseAND(ONE) != 0).select(
+        F.col("node").alias("one"), "fragment", F.col("grams").alias("left"))
+    other = segments.filter(F.col("sides").bitwiseAND(OTHER) != 0).select(
+        F.col("node").alias("other"), "fragment", F.col("grams").alias("right"))
     # A document that is there twice gives the same partial count twice; it counts once.
     partial = (pairs.join(one, "one").join(other, ["other", "fragment"])
                .select("one", "other", "n", "m", "fragment", F.size(F.array_intersect("left", "right")).alias("shared"))
@@ -187,31 +208,35 @@ def _linked(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, order: Broad
 
 def _segments(docs: DataFrame, profiles: DataFrame, pairs: DataFrame, order: Broadcast, size: int) -> DataFrame:
     """The sets of all nodes in ``pairs``, one row per node and fragment that it has n-grams in."""
-    nodes = pairs.select(F.explode(F.array("one", "other")).alias("node")).distinct()
-    wanted = profiles.join(nodes, "node").groupBy("node").agg(F.min("doc").alias("doc"))
+    nodes = (pairs.select(F.col("one").alias("node"), F.lit(ONE).alias("side"))
+             .union(pairs.select("other", F.lit(OTHER))).groupBy("node").agg(F.bit_or("side").alias("sides")))
+    wanted = profiles.join(nodes, "node").groupBy("node", "sides").agg(F.min("doc").alias("doc"))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranked = order.value
         for batch in batches:
-            names, fragments, counts, grams = [], [], [], []
-            for node, hashes in zip(batch.column("node").to_pylist(), gram_sets(batch.column("text"), size)):
+            names, sides, fragments, counts, grams = [], [], [], [], []
+            for node, side, hashes in zip(batch.column("node").to_pylist(), batch.column("sides").to_pylist(),
+                                          gram_sets(batch.column("text"), size)):
                 if node_name(hashes) != node:  # another text with the same id
                     continue
                 keys = ranked.keys(hashes)
                 for number, part in enumerate(np.split(keys, np.searchsorted(keys, ranked.cuts))):
                     if len(part):
                         names.append(node)
+                        sides.append(side)
                         fragments.append(number)
                         counts.append(len(part))
                         grams.append(part)
             if grams:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(names, pa.int64()), pa.array(fragments, pa.int32()),
+                    [pa.array(names, pa.int64()), pa.array(sides, pa.int32()), pa.array(fragments, pa.int32()),
                      lists_of(pa.array(np.concatenate(grams).view(np.int64)), np.array(counts))],
-                    names=["node", "fragment", "grams"])
+                    names=["node", "sides", "fragment", "grams"])
 
     candidates = _with_marked_ids(docs, wanted)
-    return candidates.join(wanted, "doc").select("node", "text").mapInArrow(rows, "node bigint, fragment int, grams array<bigint>")
+    return candidates.join(wanted, "doc").select("node", "sides", "text").mapInArrow(
+        rows, "node bigint, sides int, fragment int, grams array<bigint>")
 
 
 def _with_marked_ids(docs: DataFrame, wanted: DataFrame) -> DataFrame:
