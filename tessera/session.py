@@ -43,12 +43,16 @@ def build_session(app_name: str = "tessera", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The folder for checkpoints and written tables, from ``spark.checkpoint.dir``.
 
-    When the setting is missing (a local session), a fresh private folder is created
-    and recorded in the session so later calls agree.
+    When the setting is missing in a local session, a fresh private folder is created
+    and recorded in the session so later calls agree. On a cluster, where other machines
+    can't see such a folder, that is an error.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
         return current.rstrip("/")
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise ValueError("spark.checkpoint.dir must name a folder that all machines of the cluster share")
     local = tempfile.mkdtemp(prefix="tessera-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)

@@ -10,7 +10,7 @@ by their values and the smallest ``feed_seq`` is kept. That reduction is an aggr
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.sources.tables import read_table
@@ -20,6 +20,12 @@ PURCHASE_COLUMNS = ["feed_seq", "custid", "prodid", "purchase_amount", "purchase
                     "quantity", "loaded_at"]
 
 
+def whole_number(doc: Column, path: str) -> Column:
+    """The integer at ``path``, as a number or a numeric string; null for anything else, fractions included."""
+    value = F.try_variant_get(doc, path, "decimal(38,10)")
+    return F.when(value == F.floor(value), value.try_cast("bigint"))
+
+
 def parse_purchases(raw: DataFrame) -> DataFrame:
     """Every feed row with its typed fields and a ``reason`` (null when the row is valid)."""
     doc = F.try_parse_json(F.col("purchase"))
@@ -28,11 +34,11 @@ def parse_purchases(raw: DataFrame) -> DataFrame:
     typed = raw.select(
         "feed_seq", "custid", "loaded_at", "purchase",
         doc.isNull().alias("_unreadable"),
-        F.try_variant_get(doc, "$.prodid", "bigint").alias("prodid"),
+        whole_number(doc, "$.prodid").alias("prodid"),
         amount.alias("purchase_amount"),
         F.try_to_date(F.try_variant_get(doc, "$.purchase_date", "string"), "yyyy-MM-dd")
         .alias("purchase_date"),
-        F.try_variant_get(doc, "$.quantity", "bigint").alias("quantity"))
+        whole_number(doc, "$.quantity").alias("quantity"))
     reason = (F.when(F.col("_unreadable"), F.lit("unreadable document"))
                .when(F.col("prodid").isNull(), F.lit("missing prodid"))
                .when(F.col("purchase_amount").isNull(), F.lit("missing purchase_amount"))
@@ -68,16 +74,16 @@ def valid_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
 VALID_PURCHASES_SQL = """
 parsed AS (
   SELECT feed_seq, custid, loaded_at,
-         TRY_CAST(json_extract_string(purchase, '$.prodid') AS BIGINT) AS prodid,
+         TRY_CAST(json_extract_string(purchase, '$.prodid') AS DECIMAL(38,10)) AS prodid,
          TRY_CAST(json_extract_string(purchase, '$.purchase_amount') AS DECIMAL(10,2)) AS purchase_amount,
          TRY_CAST(json_extract_string(purchase, '$.purchase_date') AS DATE) AS purchase_date,
-         TRY_CAST(json_extract_string(purchase, '$.quantity') AS BIGINT) AS quantity
+         TRY_CAST(json_extract_string(purchase, '$.quantity') AS DECIMAL(38,10)) AS quantity
   FROM purchase_feed
   WHERE json_valid(purchase)),
 purchases AS (
-  SELECT min(feed_seq) AS feed_seq, custid, prodid, purchase_amount, purchase_date, quantity,
-         arg_min(loaded_at, feed_seq) AS loaded_at
+  SELECT min(feed_seq) AS feed_seq, custid, CAST(prodid AS BIGINT) AS prodid, purchase_amount, purchase_date,
+         CAST(quantity AS BIGINT) AS quantity, arg_min(loaded_at, feed_seq) AS loaded_at
   FROM parsed
-  WHERE prodid IS NOT NULL AND purchase_amount IS NOT NULL AND purchase_date IS NOT NULL
+  WHERE prodid = floor(prodid) AND quantity = floor(quantity) AND purchase_amount IS NOT NULL AND purchase_date IS NOT NULL
     AND quantity > 0
-  GROUP BY custid, prodid, purchase_amount, purchase_date, quantity)"""
+  GROUP BY custid, parsed.prodid, purchase_amount, purchase_date, parsed.quantity)"""
