@@ -152,10 +152,12 @@ def archive_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = run_dir(spark, "archive")
     write_archive(read_table(spark, tables_dir, "pages"), path)
     about = F.col("metadata")[0]["payload"].cast("string")
-    captures = assemble(read_archive(spark, path)).select(
+    # With its length beside it, no join has to move a payload.
+    records = read_archive(spark, path).withColumn("payload_bytes", F.octet_length("payload").cast("long"))
+    captures = assemble(records).select(
         F.regexp_extract(about, r"page-id: (-?\d+)", 1).cast("long").alias("page_id"),
         F.col("response.record_id").alias("record_id"), F.col("response.refers_to").alias("refers"),
-        F.octet_length("response.payload").cast("long").alias("own_bytes"),
+        F.col("response.payload_bytes").alias("own_bytes"),
         F.substring_index("response.payload_digest", ":", -1).alias("payload_digest"),
         F.col("response.type").alias("record_type"))
     originals = captures.filter("record_type = 'response'").select(
