@@ -44,7 +44,7 @@ def record(headers: list[tuple[str, Column]], block: Column) -> Column:
 
 
 def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: str = "url", html: str = "html") -> None:
-    """Write each page as a capture of three records under ``path``, in files of about 16 MB.
+    """Write each page as a capture of three records under ``path``, in compressed files of about 16 MB of records.
 
     Of pages with equal payloads, that with the smallest id is a response and the others are
     revisits of it, without a payload of their own. Metadata records carry the page's id. A null
@@ -82,7 +82,7 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
     records = captures.select(F.explode(F.array(response, request, metadata)).alias("value"))
     size = pages.agg(F.sum(F.octet_length("payload") + 1500)).first()[0] or 0
     (records.repartition(size // FILE_BYTES + 1, F.xxhash64("value"))
-     .write.option("lineSep", BREAK).text(path))
+     .write.option("lineSep", BREAK).option("compression", "gzip").text(path))
 
 
 def parse_records(archive: bytes) -> Iterator[dict]:
