@@ -55,8 +55,12 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
     pages = pages.filter(F.col(page_id).isNotNull()).select(
         F.col(page_id).alias("id"), F.regexp_replace(url, r"[\r\n]+", " ").alias("url"),
         F.coalesce(html, F.lit("")).alias("payload")).withColumn("digest", base32_sha1(F.col("payload")))
+    size = pages.agg(F.sum(F.octet_length("payload") + 1500)).first()[0] or 0
+    files = size // FILE_BYTES + 1
     firsts = pages.groupBy("digest").agg(F.min("id").alias("first"))
-    captures = pages.join(firsts, "digest")
+    known = pages.select("id", "digest").distinct().join(firsts, "digest")
+    # Dealt out by id, each payload moves once, straight to its file, and copies spread over all files.
+    captures = pages.repartition(files, "id", "digest").join(known.repartition(files, "id", "digest"), ["id", "digest"])
     revisit = F.col("id") != F.col("first")
     own, when = uri("response", F.col("id")), F.lit("2024-01-01T00:00:00Z")
     common = lambda kind, ident: [("WARC-Type", kind), ("WARC-Record-ID", ident), ("WARC-Date", when),
@@ -80,9 +84,7 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
         ("Content-Type", F.lit("application/warc-fields"))],
         F.concat(F.lit("page-id: "), F.col("id").cast("string"), F.lit("\r\n")))
     records = captures.select(F.explode(F.array(response, request, metadata)).alias("value"))
-    size = pages.agg(F.sum(F.octet_length("payload") + 1500)).first()[0] or 0
-    (records.repartition(size // FILE_BYTES + 1, F.xxhash64("value"))
-     .write.option("lineSep", BREAK).option("compression", "gzip").text(path))
+    records.write.option("lineSep", BREAK).option("compression", "gzip").text(path)
 
 
 def parse_records(archive: bytes) -> Iterator[dict]:
