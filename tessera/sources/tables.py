@@ -58,6 +58,22 @@ SCHEMAS: dict[str, str] = {
     "food_reviews": (
         "review_id bigint, customer_name string, truck_name string, menu_item string, "
         "review_text string, review_date date, rating bigint, language string"),
+    "revenue": (
+        "revenue_id bigint, day date, product_line string, region string, revenue decimal(14,2), "
+        "cost decimal(14,2), forecast decimal(14,2)"),
+    "campaigns": (
+        "activity_id bigint, campaign_name string, channel string, region string, day date, "
+        "spend decimal(12,2), impressions bigint, leads bigint, contacts bigint, "
+        "opportunities array<struct<opportunity_id: bigint, owner_id: bigint, owner_hired_on: date, "
+        "stage: string, amount: decimal(14,2), created_on: date, close_on: date, last_activity_on: date>>"),
+    "storage_usage": (
+        "table_id bigint, usage_date date, database_name string, table_name string, "
+        "active_bytes bigint, history_bytes bigint, recovery_bytes bigint, clone_bytes bigint, "
+        "is_deleted bigint, transfers array<struct<transfer_type: string, source_region: string, "
+        "target_region: string, bytes_transferred: bigint>>"),
+    "forms": (
+        "document_id bigint, kind string, received_at timestamp_ntz, "
+        "fields array<struct<name: string, value: string, score: double>>, verified_on date"),
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
     "pages": "page_id bigint, url string, html string",
