@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.llm import decontaminate, line_dedup, ngram_join, packing, toxicity
+from tessera.llm.token_counts import vocabulary_path
 from tessera.session import run_dir
 from tessera.sources.tables import read_table
 
@@ -47,11 +48,12 @@ def drop_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add ``sequences``: the word ranges of each document with their length bucket and batch.
+    """Add ``sequences``: the token ranges of each document with their length bucket and batch.
 
-    Documents without an id or without words have none.
+    Documents without an id or without tokens have none.
     """
-    places = packing.pack(packing.word_counts(docs)).filter("batch is not null").groupBy("doc_id").agg(
+    counts = packing.counted_once(docs, vocabulary_path())
+    places = packing.pack(counts).filter("batch is not null").groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("first_token", "n_tokens", "padded_to", "batch"))).alias("sequences"))
     return docs.join(places, "doc_id", "left")
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from tessera.llm.token_counts import token_counts, vocabulary_path
 from tessera.session import run_dir
 from tessera.sources.tables import read_table
 
@@ -84,16 +85,13 @@ def pack(lengths: DataFrame, doc_id: str = "doc_id", n_tokens: str = "n_tokens",
         F.floor((F.col("start") + F.col("number")) / rows).alias("batch"))
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_tokens) with one token per word, stored so that texts are read only once."""
-    path = run_dir(docs.sparkSession, "word-counts")
-    docs.select("doc_id", F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).alias("n_tokens")).write.parquet(path)
+def counted_once(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """(doc_id, n_tokens) of all documents, stored so that texts are encoded only once."""
+    path = run_dir(docs.sparkSession, "token-counts")
+    token_counts(docs.select("doc_id", "text"), tokenizer_path).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
 def packing_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into batches of 65,536 words, in sequences of up to 2,048 words.
-
-    For another tokenizer, pass the result of ``token_counts`` to ``pack``.
-    """
-    return pack(word_counts(read_table(spark, tables_dir, "documents")))
+    """All documents packed into batches of 65,536 tokens, in sequences of up to 2,048 tokens."""
+    return pack(counted_once(read_table(spark, tables_dir, "documents"), vocabulary_path()))

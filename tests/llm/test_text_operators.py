@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+import corpus_pipeline
 from tessera.llm import decontaminate, line_dedup, ngram_join, packing, substring_dedup, token_counts
 
 SPACE = re.compile("[ \t\n\x0b\x0c\r]+")
@@ -152,6 +153,21 @@ def test_every_token_is_packed_once_and_batches_are_full(spark):
         assert all(len(own[b]) == 200 // bound for b in range(len(own) - 1)) and len(own[len(own) - 1]) <= 200 // bound
 
 
+def test_documents_are_packed_by_tokens(spark, tmp_path):
+    texts = ["x9" * 3000, "unbelievably, " * 900, "one two", None]
+    docs = spark.createDataFrame([(n, t, None, "s", 0) for n, t in enumerate(texts)], DOCS)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    want = {r.doc_id: r.n_tokens for r in token_counts.token_counts(docs, token_counts.vocabulary_path()).collect()}
+    assert want[0] >= 6000
+    sizes = {}
+    for r in packing.packing_plan(spark, str(tmp_path)).collect():
+        assert r.n_tokens <= packing.MAX_TOKENS
+        sizes[r.doc_id] = sizes.get(r.doc_id, 0) + r.n_tokens
+    assert sizes == want
+    packed = corpus_pipeline.pack_batches(spark, docs, str(tmp_path)).collect()
+    assert {r.doc_id: sum(s.n_tokens for s in r.sequences or []) for r in packed} == want
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], DOCS)
     items = spark.createDataFrame([], "item_id bigint, text string")
@@ -160,7 +176,7 @@ def test_empty_tables_give_empty_results(spark):
     assert decontaminate.benchmark_matches(docs, items).count() == 0
     assert decontaminate.benchmark_matches(documents(spark), items).filter("size(items) > 0").count() == 0
     assert line_dedup.drop_repeated_lines(docs).count() == 0
-    assert packing.pack(packing.word_counts(docs)).count() == 0
+    assert packing.pack(packing.counted_once(docs, token_counts.vocabulary_path())).count() == 0
 
 
 def test_reports_run_on_odd_tables(spark, odd_dir):
