@@ -3,8 +3,10 @@
 A page is read as text blocks, each under its root-to-leaf path of tags. Text length, link text
 and punctuation are summed per path, so that one short paragraph counts as much as its long
 siblings. The ratios are smoothed along the page, fused into one score, and the paths that pass a
-threshold relative to the best one mark the content. Their common ancestor is the article: all of
-its blocks are returned, but for those under tags or class names that never hold an article.
+threshold relative to the best one mark the content. The article is the element around their common
+ancestor that the page declares as one, or else the nearest one with a heading of the page beside the
+ancestor, or else the ancestor. All of its blocks are returned, but for those under tags or class
+names that never hold an article.
 """
 
 from __future__ import annotations
@@ -130,7 +132,7 @@ def main_text(html: str | None) -> str:
     smooth = (around[:-2] + 2 * around[1:-1] + around[2:]) / 4
     score = smooth[:, 0] * (1 + smooth[:, 1])
     content = [path for (path, _, _), passed in zip(blocks, score >= THRESHOLD * score.max()) if passed]
-    article = common_path(content)
+    article = whole_article(common_path(content), [path for path, _, _ in blocks])
     return "\n".join(text for path, text, _ in blocks if path[:len(article)] == article)
 
 
@@ -145,6 +147,26 @@ def common_path(paths: list[tuple]) -> tuple:
     return low[:shared]
 
 
+def whole_article(inner: tuple, paths: list[tuple]) -> tuple:
+    """The path of the article that ``inner`` is part of, so that titles and bylines beside it stay."""
+    for name in ("article", "main"):
+        for end in range(len(inner), 0, -1):
+            if inner[end - 1][0] == name:
+                return inner[:end]
+    if any(path[:len(inner)] == inner and has_title(path[len(inner):]) for path in paths):
+        return inner
+    for end in range(len(inner) - 1, 0, -1):
+        if inner[end - 1][0] in ("body", "html"):
+            break
+        if any(path[:end] == inner[:end] and has_title(path[end:]) for path in paths):
+            return inner[:end]
+    return inner
+
+
+def has_title(path: tuple) -> bool:
+    return any(tag == "h1" for tag, _ in path)
+
+
 def page_texts(pages: DataFrame, html: str = "html") -> DataFrame:
     """``pages`` with ``text``, the main text, in place of the markup.
 

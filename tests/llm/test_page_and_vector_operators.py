@@ -26,6 +26,16 @@ def test_main_text(html, text):
     assert html_extract.main_text(html) == text
 
 
+@pytest.mark.parametrize("page", [
+    "<body><article>{}</article><p>Elsewhere</p></body>", "<body><main><section>{}</section></main><p>Elsewhere</p></body>",
+    '<body><div class="post">{}</div><p>Elsewhere</p></body>'])
+def test_title_and_byline_beside_the_paragraphs_stay(page):
+    title, paragraph = "A title of some forty characters in all", "Some words, then more; " * 3 + "word " * 66
+    inside = f"<h1>{title}</h1><p>By A. Writer</p><div>{f'<p>{paragraph}</p>' * 3}</div><nav>Next</nav><p>The end</p>"
+    want = [title, "By A. Writer", *[paragraph.strip()] * 3, "The end"]
+    assert html_extract.main_text(page.format(inside)) == "\n".join(want)
+
+
 def test_archives_return_what_was_written(spark):
     payloads = [(5, "a\r\n\r\nWARC/1.1\r\nb"), (3, "é"), (9, "é"), (1, None), (2, ""), (4, "x" * 100_000), (None, "lost")]
     pages = spark.createDataFrame([(n, f"https://a.test/{n}\r\nX: y", h) for n, h in payloads], "page_id bigint, url string, html string")
