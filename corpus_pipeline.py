@@ -37,9 +37,27 @@ def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that shares 80% of its runs of five words."""
-    groups = ngram_join.similar_documents(docs, size=5, percent=80)
-    return docs.join(groups.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group that shares 80% of its runs of five words, the one with the smallest id.
+
+    Rows are told apart by id and text, so an id may be there twice or missing; rows without an id
+    come last. Of equal rows one stays. Texts without words belong to no group.
+    """
+    named = docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    groups = (ngram_join.similar_documents(named, doc_id="row", size=5, percent=80).filter("n_shingles > 0")
+              .groupBy("row").agg(F.min("component_id").alias("component")))
+    rows = named.groupBy("row").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies")).join(groups, "row")
+    firsts = rows.groupBy("component").agg(
+        F.min(F.struct(F.isnull("doc_id").alias("last"), "doc_id", "row", "copies")).alias("first"))
+    path = run_dir(spark, "near-duplicates")
+    (rows.select("row").join(firsts.select("first.row", "first.copies"), "row", "left")
+     .filter("copies is null or copies > 1").write.parquet(path))
+    found = spark.read.parquet(path)
+    kept = named.join(found, "row", "left_anti").select(*docs.columns)
+    repeated = found.filter("copies > 1")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(named.join(repeated, "row", "left_semi").groupBy("row")
+                      .agg(F.min(F.struct(*docs.columns)).alias("first")).select("first.*"))
 
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -132,6 +132,20 @@ def test_pipeline_keeps_clean_documents(spark, sf_dir):
     assert result.filter(F.regexp_like("text", F.lit(r"[^\s]"))).filter("sequences is null").count() == 0
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark, small_dir):
+    text = lambda first, last="end": " ".join(f"w{n}" for n in range(first, first + 60)) + f" {last}"
+    rows = [(1, text(0), "b"), (1, text(0), "a"), (1, text(0), "a"), (2, text(0, "other"), "a"),  # repeated rows
+            (3, text(100), "a"), (4, text(100, "other"), "a"), (4, text(200), "a"),  # an id with two texts
+            (None, text(300), "a"), (None, text(300), "a"), (None, text(300, "other"), "a"),  # no id at all
+            (None, text(400), "a"), (5, text(400, "other"), "a"), (6, "", "a"), (7, None, "a"), (None, " ", "a")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    got = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, small_dir).collect()]
+    unnamed = [r for r in got if r[0] is None and r[1] != " "]
+    assert len(unnamed) == 1 and unnamed[0] in rows[7:10]
+    assert sorted(map(str, set(got) - set(unnamed))) == sorted(map(str, [rows[n] for n in (1, 4, 6, 11, 12, 13, 14)]))
+    assert len(got) == 8
+
+
 def test_stages_accept_an_empty_table(spark, small_dir):
     empty = spark.read.parquet(os.path.join(small_dir, "documents.parquet")).filter("doc_id < 0")
     for _, stage in corpus_pipeline.STAGES:
