@@ -6,7 +6,7 @@ anti-joins for references. Column classification reads each table once, computin
 the share of values matching every pattern for every column in a single aggregate.
 The synthesizer keeps each column's distribution, drawing values by a hash of the row
 and column through inverse CDFs held as small literal arrays (quantiles for numbers,
-frequency tables for low-cardinality text), so generation is a projection with no
+frequency tables for categorical text), so generation is a projection with no
 join, shuffle or driver-side row loop.
 """
 
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -182,9 +183,10 @@ def write_partitioned_swipes(swipes: DataFrame, target: str, months: list | None
     return spark.read.parquet(target).select("transaction_id", "user_id", "event_ts", "amount", "event_month")
 
 
-# Text columns with more distinct values than this are redacted in synthetic tables.
-MAX_CATEGORIES = 1000
 QUANTILES = 100
+# Text columns that synthetic tables draw from the original values.
+CUSTOMER_CATEGORIES = ["gender", "country", "segment"]
+LEDGER_CATEGORIES = ["tx_type", "channel"]
 
 
 def _uniform(row_key: F.Column, column: str, seed: int) -> F.Column:
@@ -192,7 +194,7 @@ def _uniform(row_key: F.Column, column: str, seed: int) -> F.Column:
 
 
 def synthesize(df: DataFrame, key: str, key_map: DataFrame | None = None, key_refs: dict[str, DataFrame] | None = None,
-               seed: int = 7) -> DataFrame:
+               seed: int = 7, categories: Collection[str] = ()) -> DataFrame:
     """A look-alike of ``df`` with the same row count and per-column distributions.
 
     * ``key`` is replaced by a new id from a keyed hash (a stable mapping), so tables
@@ -200,8 +202,8 @@ def synthesize(df: DataFrame, key: str, key_map: DataFrame | None = None, key_re
       key columns to (original, synthetic) id mapping tables from their parent table.
     * Numeric, date and timestamp columns are drawn through 101 approximate quantiles
       with linear interpolation; null shares are kept.
-    * Text columns with at most ``MAX_CATEGORIES`` distinct values are drawn from their
-      frequency table; text columns with more are redacted (a hash label).
+    * Text columns named in ``categories`` are drawn from their frequency table; all other
+      text columns are redacted (a hash label), however many values they have.
     This keeps distributions, not correlations between columns, and gives no privacy
     guarantee.
     """
@@ -217,8 +219,7 @@ def synthesize(df: DataFrame, key: str, key_map: DataFrame | None = None, key_re
                        else F.col(f.name)).cast("double") for f in num_cols}
     stats = df.agg(*[F.percentile_approx(as_num[c], [i / QUANTILES for i in range(QUANTILES + 1)], 10_000).alias(c)
                      for c in as_num], *[F.avg(F.col(c).isNull().cast("double")).alias(f"{c}__null") for c in as_num],
-                   *[F.count_distinct(f.name).alias(f"{f.name}__distinct") for f in df.schema.fields
-                     if isinstance(f.dataType, T.StringType) and f.name != key and f.name not in key_refs]).first()
+                   F.count(F.lit(1)).alias("__rows")).first()
     for f in df.schema.fields:
         c = f.name
         u = _uniform(row_key, c, seed)
@@ -241,7 +242,7 @@ def synthesize(df: DataFrame, key: str, key_map: DataFrame | None = None, key_re
             cols.append(F.when(_uniform(row_key, c + "#null", seed) < null_share, F.lit(None)).otherwise(drawn)
                         .cast(f.dataType).alias(c))
         elif isinstance(f.dataType, T.StringType):
-            if stats[f"{c}__distinct"] > MAX_CATEGORIES:
+            if c not in categories:
                 cols.append(F.concat(F.lit(f"{c}-"), F.substring(F.sha2(F.col(c), 256), 1, 10)).alias(c))
                 continue
             freq = df.groupBy(c).count().orderBy(F.col(c).asc_nulls_first()).collect()
@@ -279,20 +280,26 @@ def key_mapping(df: DataFrame, key: str, seed: int = 7) -> DataFrame:
 
 
 def fidelity_report(parent: DataFrame, child: DataFrame, syn_parent: DataFrame, syn_child: DataFrame,
-                    parent_key: str, child_fk: str, child_amount: str) -> DataFrame:
+                    parent_key: str, child_fk: str, child_amount: str, other_keys: Collection[str] = ()) -> DataFrame:
     """Original against synthetic: row counts, distinct keys, mean and sum of the child
-    measure, and key consistency (child rows whose key has no parent)."""
+    measure, and key consistency (child rows whose key has no parent).
+
+    For each of ``other_keys`` of the child come its distinct values, its nulls and its distinct
+    pairs with ``child_fk``, which stay the same if both keys are mapped consistently."""
     def metrics(p: DataFrame, c: DataFrame, which: str) -> DataFrame:
         pm = p.agg(F.count(F.lit(1)).alias("parent_rows"), F.count_distinct(parent_key).alias("parent_keys"))
         cm = c.agg(F.count(F.lit(1)).alias("child_rows"), F.count_distinct(child_fk).alias("child_keys"),
                    F.avg(F.col(child_amount).cast("double")).alias("child_mean"),
-                   F.sum(F.col(child_amount).cast("double")).alias("child_sum"))
+                   F.sum(F.col(child_amount).cast("double")).alias("child_sum"),
+                   *[m for k in other_keys for m in (
+                       F.count_distinct(k).alias(f"{k}_keys"), F.count_if(F.col(k).isNull()).alias(f"{k}_nulls"),
+                       F.count_distinct(child_fk, k).alias(f"{k}_pairs"))])
         orphans = (c.select(child_fk).filter(F.col(child_fk).isNotNull())
                    .join(p.select(F.col(parent_key).alias(child_fk)).distinct(), child_fk, "left_anti")
                    .agg(F.count(F.lit(1)).alias("orphan_child_rows")))
         wide = pm.crossJoin(cm).crossJoin(orphans)
         names = ["parent_rows", "parent_keys", "child_rows", "child_keys", "child_mean", "child_sum",
-                 "orphan_child_rows"]
+                 "orphan_child_rows", *[f"{k}_{m}" for k in other_keys for m in ("keys", "nulls", "pairs")]]
         return wide.select(F.explode(F.array(*[F.struct(F.lit(n).alias("metric"),
                                                         F.col(n).cast("double").alias(which)) for n in names]))
                            .alias("m")).select("m.*")
@@ -397,10 +404,11 @@ def synth_fidelity_report_job(spark: SparkSession, tables_dir: str) -> DataFrame
     """Synthesise customers and ledger entries together and compare them with the originals."""
     customers = read_table(spark, tables_dir, "bank_customers")
     ledger = read_table(spark, tables_dir, "ledger_entries")
-    syn_customers = synthesize(customers, "customer_id")
-    mapping = key_mapping(customers, "customer_id")
-    syn_ledger = synthesize(ledger.drop("account_id"), "tx_id", key_refs={"customer_id": mapping})
-    return fidelity_report(customers, ledger, syn_customers, syn_ledger, "customer_id", "customer_id", "amount")
+    syn_customers = synthesize(customers, "customer_id", categories=CUSTOMER_CATEGORIES)
+    mappings = {"customer_id": key_mapping(customers, "customer_id"), "account_id": key_mapping(ledger, "account_id")}
+    syn_ledger = synthesize(ledger, "tx_id", key_refs=mappings, categories=LEDGER_CATEGORIES)
+    return fidelity_report(customers, ledger, syn_customers, syn_ledger, "customer_id", "customer_id", "amount",
+                           other_keys=["account_id"])
 
 
 CONSTRAINT_AUDIT_SQL = "\nUNION ALL\n".join(

@@ -191,7 +191,7 @@ def test_synthesized_table_keeps_shape_and_keys(spark, sf_dir):
     from tessera.sources.tables import read_table
     customers = read_table(spark, sf_dir, "bank_customers")
     ledger = read_table(spark, sf_dir, "ledger_entries")
-    syn_c = governance.synthesize(customers, "customer_id")
+    syn_c = governance.synthesize(customers, "customer_id", categories=governance.CUSTOMER_CATEGORIES)
     syn_l = governance.synthesize(ledger.drop("account_id"), "tx_id",
                                   key_refs={"customer_id": governance.key_mapping(customers, "customer_id")})
     assert syn_c.count() == customers.count() and syn_c.dtypes == customers.dtypes
@@ -203,6 +203,21 @@ def test_synthesized_table_keeps_shape_and_keys(spark, sf_dir):
     assert segments <= {r.segment for r in customers.select("segment").distinct().collect()}
 
 
+def test_text_columns_are_synthesized_alike_at_every_size(spark):
+    for rows in (20, 3000):
+        df = spark.range(rows).select("id", F.concat(F.lit("n"), "id").alias("name"), F.concat(F.lit("c"), "id").alias("city"))
+        made = governance.synthesize(df, "id", categories=["city"]).collect()
+        cities = {f"c{n}" for n in range(rows)}
+        assert all(r.name.startswith("name-") and r.city in cities for r in made)
+
+
+def test_fidelity_report_covers_account_keys(spark, sf_dir):
+    report = {r.metric: r for r in governance.synth_fidelity_report_job(spark, sf_dir).collect()}
+    for metric in ("account_id_keys", "account_id_nulls", "account_id_pairs"):
+        assert report[metric].original == report[metric].synthetic
+    assert report["account_id_keys"].original > 0 and report["child_rows"].original == report["child_rows"].synthetic
+
+
 def test_asof_join_matches_brute_force(spark):
     import random
     from tessera.operators.windows import asof_join
