@@ -121,8 +121,11 @@ def train(docs: DataFrame, lang: str = "lang", text: str = "text", order: str =
     Rows without a language or text are left out. Without any, there is no model. What reaches the
     driver is one bit per hashed n-gram and text, however long the texts are.
     """
-    rows = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(order, text).alias("pick"))
-    chosen = top_k_per_group(rows.filter("lang is not null and text is not null"), ["lang"], ["pick"], SAMPLE_ROWS)
+    rows = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(order, text).alias("pick")).filter(
+        "lang is not null and text is not null")
+    # Only hashes take part in the choice; texts are read again for the chosen ones.
+    picks = top_k_per_group(rows.select("lang", "pick").distinct(), ["lang"], ["pick"], SAMPLE_ROWS)
+    chosen = rows.join(F.broadcast(picks), ["lang", "pick"]).dropDuplicates(["lang", "pick"])
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import functools
 import heapq
-import os
+import itertools
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,7 +36,9 @@ IDS = 1 << 24
 # Documents per batch, and parts of the second vocabulary.
 BATCH_ROWS = 2048
 PARTS = 256
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+# How byte-level vocabularies cut texts into words before merging.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 ALIGNED = "n_a bigint, n_b bigint, groups string, links array<bigint>"
 RUN = "part int, batch bigint, pairs binary, counts binary, best binary"
 
@@ -67,18 +70,25 @@ class Pieces:
 
 @functools.lru_cache(maxsize=1)
 def load_first(path: str):
-    """A byte-level tokenizer and its pieces. Strings of special tokens inside texts are plain text."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+    """An encoder for a byte-level vocabulary of the ``tokenizers`` library, and its pieces.
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    Strings of special tokens inside texts are plain text. The ids must follow the order of the
+    merges; then ids are ranks, and a faster library gives the same tokens.
+    """
+    import tiktoken
+
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
     # Byte-level vocabularies write printable bytes as themselves and the others from U+0100 on.
     plain = [*range(ord("!"), ord("~") + 1), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in plain]
     byte_of = {chr(b): b for b in plain} | {chr(0x100 + n): b for n, b in enumerate(others)}
-    tokens = [tokenizer.id_to_token(number) or "" for number in range(tokenizer.get_vocab_size())]
-    return tokenizer, Pieces([bytes(byte_of.get(c, 0) for c in token) for token in tokens])
+    merged = [merge.replace(" ", "") if isinstance(merge, str) else "".join(merge) for merge in model["merges"]]
+    if [model["vocab"][token] for token in merged] != list(range(256, 256 + len(merged))):
+        raise ValueError("the ids of the vocabulary don't follow the order of its merges")
+    ranks = {bytes(byte_of[c] for c in token): model["vocab"][token] for token in [*byte_of, *merged]}
+    encoding = tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+    return encoding, Pieces(sorted(ranks, key=ranks.get))
 
 
 @functools.lru_cache(maxsize=1)
@@ -94,12 +104,6 @@ def load_second(path: str):
                               for number, token in enumerate(tokens)])
 
 
-def flat_ids(encoded: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """All ids in a row, and their number per text."""
-    counts = np.array([len(ids) for ids in encoded], dtype=np.int64)
-    return np.fromiter((i for ids in encoded for i in ids), dtype=np.int64, count=counts.sum()), counts
-
-
 def cut_before_spaces(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Ends of parts that no token of either vocabulary crosses: before a space after a visible ASCII character."""
     cuts = np.flatnonzero((data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)) + 1
@@ -107,18 +111,21 @@ def cut_before_spaces(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def align_parts(parts: pa.Array, first: str, second: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array, pa.ListArray]:
-    """Per part: whether both tokenizers give its bytes, tokens of each, groups as text, and links.
+    """Per part: whether the second tokenizer keeps its bytes, tokens of each, groups as text, and links.
 
     Every part begins with a space.
     """
     (one, one_pieces), (two, two_pieces) = load_first(first), load_second(second)
-    texts = parts.to_pylist()
-    a, a_counts = flat_ids([e.ids for e in one.encode_batch_fast(texts, add_special_tokens=False)])
+    [(_, _, data, ends)] = text_slices(parts, 1 << 62)
+    a = np.array(one.encode_ordinary(data.tobytes().decode()), dtype=np.int64)
+    a_counts = np.diff(np.searchsorted(np.cumsum(one_pieces.sizes[a]), ends, side="right"), prepend=0)
     # The second tokenizer adds the space itself, except to an empty text.
     space = [two.piece_to_id("▁")]
-    b, b_counts = flat_ids([ids or space for ids in two.encode([text[1:] for text in texts], num_threads=1)])
-    [(_, _, data, ends)] = text_slices(parts, 1 << 62)
-    good = one_pieces.same(a, a_counts, data, ends) & two_pieces.same(b, b_counts, data, ends)
+    encoded = [ids or space for ids in two.encode([part[1:] for part in parts.to_pylist()], num_threads=1)]
+    b_counts = np.array([len(ids) for ids in encoded], dtype=np.int64)
+    b = np.array(list(itertools.chain.from_iterable(encoded)), dtype=np.int64)
+    del encoded
+    good = two_pieces.same(b, b_counts, data, ends)
     a, b = a[np.repeat(good, a_counts)], b[np.repeat(good, b_counts)]
     a_counts, b_counts = a_counts * good, b_counts * good
 
