@@ -198,17 +198,25 @@ def unpacked(run: bytes, kind: type = np.int64) -> np.ndarray:
     return np.frombuffer(zstandard.ZstdDecompressor().decompress(run), dtype=kind)
 
 
-def sorted_runs(table: pa.Table) -> pa.Table:
-    """The distinct pairs of a batch in ascending order with their number, one run per part of the vocabulary."""
-    pairs, counts = np.unique(table.column("links").combine_chunks().flatten().to_numpy(), return_counts=True)
-    part = pairs // IDS % PARTS
-    batch, rows = table.column("batch")[0].as_py(), []
-    for number in np.unique(part).tolist():
-        own = part == number
-        rows.append((number, batch, packed(np.diff(pairs[own], prepend=0)), packed(counts[own].astype(np.int64)), None))
-    types = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
-    columns = list(zip(*rows)) or [()] * 5
-    return pa.table([pa.array(c, t) for c, t in zip(columns, types)], names=["part", "batch", "pairs", "counts", "best"])
+def sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct pairs of each batch in ascending order with their number, one run per part of the vocabulary.
+
+    A batch that is read in pieces gives several runs per part.
+    """
+    for rows in batches:
+        batch = rows.column("_batch").to_numpy()
+        borders = np.append(np.flatnonzero(np.diff(batch, prepend=-1)), len(batch)).tolist()
+        runs = []
+        for begin, end in zip(borders, borders[1:]):
+            links = rows.column("links").slice(begin, end - begin).flatten().to_numpy()
+            pairs, counts = np.unique(links, return_counts=True)
+            part = pairs // IDS % PARTS
+            for number in np.unique(part).tolist():
+                own = part == number
+                runs.append((number, int(batch[begin]), packed(np.diff(pairs[own], prepend=0)), packed(counts[own].astype(np.int64)), None))
+        types = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*runs)) or [()] * 5, types)],
+                                         names=["part", "batch", "pairs", "counts", "best"])
 
 
 def merge_runs(table: pa.Table) -> pa.Table:
@@ -254,7 +262,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
     aligned = aligned.drop("n_best", "count_sum")
     (aligned.withColumn("_batch", F.floor(F.monotonically_increasing_id() / BATCH_ROWS)).write.parquet(f"{path}/aligned"))
     stored = spark.read.parquet(f"{path}/aligned")
-    runs = stored.select(F.col("_batch").alias("batch"), "links").groupBy("batch").applyInArrow(sorted_runs, RUN)
+    runs = stored.select("_batch", "links").mapInArrow(sorted_runs, RUN)
     runs.groupBy("part").applyInArrow(merge_runs, RUN).write.parquet(f"{path}/counted")
     counted = spark.read.parquet(f"{path}/counted").withColumnRenamed("batch", "_batch")
     kept = [c for c in aligned.columns if c != "links"]
