@@ -198,7 +198,7 @@ def unpacked(run: bytes, kind: type = np.int64) -> np.ndarray:
     return np.frombuffer(zstandard.ZstdDecompressor().decompress(run), dtype=kind)
 
 
-def sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sorted_runs(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """The distinct pairs of each batch in ascending order with their number, one run per part of the vocabulary.
 
     A batch that is read in pieces gives several runs per part.
@@ -210,7 +210,7 @@ def sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for begin, end in zip(borders, borders[1:]):
             links = rows.column("links").slice(begin, end - begin).flatten().to_numpy()
             pairs, counts = np.unique(links, return_counts=True)
-            part = pairs // IDS % PARTS
+            part = pairs // IDS % parts
             for number in np.unique(part).tolist():
                 own = part == number
                 runs.append((number, int(batch[begin]), packed(np.diff(pairs[own], prepend=0)), packed(counts[own].astype(np.int64)), None))
@@ -251,18 +251,21 @@ def merge_runs(table: pa.Table) -> pa.Table:
                     names=["part", "batch", "pairs", "counts", "best"])
 
 
-def count_links(aligned: DataFrame) -> DataFrame:
+def count_links(aligned: DataFrame, batch_rows: int = BATCH_ROWS, parts: int = PARTS) -> DataFrame:
     """``aligned``, as ``align`` returns it, with ``n_best`` and ``count_sum`` in place of ``links``.
 
     A pair's count is how many links of the whole table hold it. ``count_sum`` adds the counts of a
     row's links; ``n_best`` is the number of links whose count is the highest of all pairs with the same
     second id, ties included. Repeated rows count each for themselves. The table is stored in the shared folder.
+
+    One task holds all runs of a part, about 2% of the texts' size divided by ``parts``. Very large
+    tables need more parts, and larger batches so that the runs stay long.
     """
     spark, path = aligned.sparkSession, run_dir(aligned.sparkSession, "token-links")
     aligned = aligned.drop("n_best", "count_sum")
-    (aligned.withColumn("_batch", F.floor(F.monotonically_increasing_id() / BATCH_ROWS)).write.parquet(f"{path}/aligned"))
+    (aligned.withColumn("_batch", F.floor(F.monotonically_increasing_id() / batch_rows)).write.parquet(f"{path}/aligned"))
     stored = spark.read.parquet(f"{path}/aligned")
-    runs = stored.select("_batch", "links").mapInArrow(sorted_runs, RUN)
+    runs = stored.select("_batch", "links").mapInArrow(lambda batches: sorted_runs(batches, parts), RUN)
     runs.groupBy("part").applyInArrow(merge_runs, RUN).write.parquet(f"{path}/counted")
     counted = spark.read.parquet(f"{path}/counted").withColumnRenamed("batch", "_batch")
     kept = [c for c in aligned.columns if c != "links"]
