@@ -1,14 +1,35 @@
-"""Rewriting column values from a list of replacements, and undoing a mistaken update."""
+"""Updating columns from another table, rewriting values from a list, and undoing a mistaken update."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tessera.session import run_dir
 
 
+def update_from(rows: DataFrame, source: DataFrame, on: Sequence[str], columns: Sequence[str],
+                where: Column | None = None, changed: str | None = None) -> DataFrame:
+    """``rows`` with ``columns`` taken from the row of ``source`` with the same ``on`` columns.
+
+    Rows without a match keep their values, as do all other columns; a null in ``source`` overwrites.
+    ``where`` limits the update to some rows. ``changed`` names a column that says which rows were
+    updated. Null keys never match. A key that ``source`` has twice is an error.
+    """
+    source = source.select(*on, *columns).filter(" and ".join(f"`{c}` is not null" for c in on))
+    twice = source.groupBy(*on).count().filter("count > 1").take(1)
+    if twice:
+        raise ValueError(f"the source has {twice[0]['count']} rows for {twice[0].asDict()}")
+    # A struct tells a match with null values from no match.
+    new = source.select(*on, F.struct(*columns).alias("_new"))
+    updated = F.col("_new").isNotNull() & (F.lit(True) if where is None else F.coalesce(where, F.lit(False)))
+    joined = rows.join(new, [*on], "left").withColumn("_updated", updated)
+    kept = [F.when(F.col("_updated"), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) if c in columns else F.col(c)
+            for c in rows.columns if c != changed]
+    return joined.select(*kept, *([F.col("_updated").alias(changed)] if changed else []))
+
+
 def remap_values(rows: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``rows`` with the values of ``columns`` replaced as ``changes`` (column_name, old_value, new_value) says.
 

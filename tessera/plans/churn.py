@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.timestamps import day_before, shift_to
 from tessera.operators.stats import lower_median, roc_auc, threshold_counts
 from tessera.session import list_names, path_exists, run_dir, shared_dir
 from tessera.sources.tables import read_table
@@ -324,6 +325,16 @@ def ml_feature_importance_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return feature_importance(_saved_or_trained(spark, tables_dir), _scores(spark, tables_dir))
 
 
+def rebased_scores_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = dt.datetime(2026, 6, 30)) -> DataFrame:
+    """When each score would have been made, had scoring ended just before ``as_of`` or run on the day before."""
+    moved = shift_to(_scores(spark, tables_dir), "scored_at", as_of, "shifted_at")
+    return moved.select("score_id", "shifted_at", day_before("scored_at", as_of).alias("yesterday_at"))
+
+
+REBASED_SCORES_SQL = """
+WITH d AS (SELECT date_sub('day', max(scored_at), TIMESTAMP '2026-06-30 00:00:00') - 1 AS days FROM churn_scores)
+SELECT score_id, scored_at + to_days(days::INT) AS shifted_at, DATE '2026-06-29' + scored_at::TIME AS yesterday_at FROM churn_scores, d"""
+
 LATEST_SCORE_PER_CUSTOMER_SQL = """
 SELECT customer_id, score_id, scored_at, model_version, churn_prob FROM churn_scores
 QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY scored_at DESC, score_id DESC) = 1"""

@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tessera.sources.tables import read_table
 
@@ -127,3 +127,49 @@ SELECT warehouse_name, sum(credits_used) AS credits, sum(credits_used_compute) A
        3 * sum(credits_used) AS cost_usd, sum(credits_used) / any_value(days) AS daily_average
 FROM warehouse_metering, d GROUP BY 1
 """
+
+
+def daily_bill(metering: DataFrame, usage: DataFrame, usd_per_credit: float = 3, usd_per_tib: float = 23, days: int = 30,
+               usd_per_gib: float = 0.09) -> DataFrame:
+    """What compute, storage and transfers cost on each day, days without cost included.
+
+    A table keeps the size of its last reading until the next one, deleted tables too. ``usd_per_tib``
+    is the price of one TiB for ``days`` days. ``services`` is how many of the three cost anything.
+    """
+    size = (stored("active_bytes") + stored("history_bytes") + stored("recovery_bytes") + stored("clone_bytes")).cast("decimal(38,0)")
+    compute = metering.groupBy(F.to_date("start_time").alias("day")).agg(F.sum("credits_used").alias("credits"))
+    # Changes of size add up to the stored bytes, so readings needn't be repeated for every day.
+    previous = F.coalesce(F.lag("size").over(Window.partitionBy("table_id").orderBy("usage_date")), F.lit(0))
+    changes = (usage.select("table_id", "usage_date", size.alias("size")).withColumn("change", F.col("size") - previous)
+               .groupBy(F.col("usage_date").alias("day")).agg(F.sum("change").alias("change")))
+    moved = (usage.select(F.col("usage_date").alias("day"), F.explode("transfers").alias("moved"))
+             .filter(F.upper(F.trim("moved.transfer_type")) == "EGRESS")
+             .groupBy("day").agg(F.sum("moved.bytes_transferred").alias("bytes")))
+    both = compute.select("day").union(changes.select("day"))
+    calendar = both.agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
+    daily = calendar.join(compute, "day", "left").join(changes, "day", "left").join(moved, "day", "left")
+    held = F.sum(F.coalesce("change", F.lit(0))).over(Window.orderBy("day")).cast("double")
+    costs = {"compute_usd": F.coalesce("credits", F.lit(0.0)) * usd_per_credit, "storage_usd": held / TIB * usd_per_tib / days,
+             "transfer_usd": F.coalesce("bytes", F.lit(0)) / GIB * usd_per_gib}
+    return daily.select("day", *(cost.alias(name) for name, cost in costs.items())).select(
+        "*", sum(F.col(name) for name in costs).alias("total_usd"), sum((F.col(name) > 0).cast("int") for name in costs).alias("services"))
+
+
+def daily_bill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bill of every day in the metering and storage tables."""
+    return daily_bill(read_table(spark, tables_dir, "warehouse_metering"), read_table(spark, tables_dir, "storage_usage"))
+
+
+DAILY_BILL_SQL = """
+WITH c AS (SELECT start_time::DATE AS day, 3 * sum(credits_used) AS usd FROM warehouse_metering GROUP BY 1),
+d AS (SELECT unnest(generate_series(least((SELECT min(day) FROM c), (SELECT min(usage_date) FROM storage_usage)),
+                                    greatest((SELECT max(day) FROM c), (SELECT max(usage_date) FROM storage_usage)), INTERVAL 1 DAY))::DATE AS day),
+r AS (SELECT table_id, usage_date, active_bytes + coalesce(history_bytes, 0) + recovery_bytes + coalesce(clone_bytes, 0) AS size,
+             lead(usage_date) OVER (PARTITION BY table_id ORDER BY usage_date) AS until FROM storage_usage),
+s AS (SELECT day, sum(size) / 1024.0 ** 4 * 23 / 30 AS usd FROM d JOIN r ON usage_date <= day AND (until > day OR until IS NULL) GROUP BY 1),
+t AS (SELECT usage_date AS day, sum(moved.bytes_transferred) / 1024.0 ** 3 * 0.09 AS usd
+      FROM (SELECT usage_date, unnest(transfers) AS moved FROM storage_usage) WHERE upper(trim(moved.transfer_type)) = 'EGRESS' GROUP BY 1),
+u AS (SELECT day, coalesce(c.usd, 0) AS c, coalesce(s.usd, 0) AS s, coalesce(t.usd, 0) AS t
+      FROM d LEFT JOIN c USING (day) LEFT JOIN s USING (day) LEFT JOIN t USING (day))
+SELECT day, c AS compute_usd, s AS storage_usd, t AS transfer_usd, c + s + t AS total_usd, (c > 0)::INT + (s > 0)::INT + (t > 0)::INT AS services FROM u
+"""

@@ -230,6 +230,21 @@ def usage_daily_trend(metering: DataFrame) -> DataFrame:
                     (F.sum("credits").over(w) / 7.0).alias("avg7")))
 
 
+def model_usage(calls: DataFrame, assistant: DataFrame, usd_per_credit: float = 3) -> DataFrame:
+    """Credits, tokens, calls and price per language-model function and model, over two logs.
+
+    ``calls`` has one row per model call (function_name, model_name, credits, tokens). ``assistant`` has
+    one row per user and hour (request_count, credits); its requests count as tokens. A null model is a
+    group of its own.
+    """
+    rows = calls.select(F.lit("functions").alias("service"), F.lower(F.trim("function_name")).alias("function_name"), "model_name",
+                        "credits", "tokens").unionAll(
+        assistant.select(F.lit("assistant"), F.lit("assistant"), F.lit(None).cast("string"), "credits", "request_count"))
+    return (rows.groupBy("service", "function_name", "model_name")
+            .agg(F.coalesce(F.sum("credits"), F.lit(0.0)).alias("credits"), F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens"),
+                 F.count("*").alias("calls")).withColumn("cost_usd", F.col("credits") * usd_per_credit))
+
+
 def _q(spark, d):
     return read_table(spark, d, "query_history")
 
