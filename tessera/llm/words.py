@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 # Rows are hashed in slices of about this many bytes, so the work arrays stay small. One
 # text is never cut: a longer text makes a slice of its own.
 SLICE_BYTES = 1 << 20
+# Words are hashed in runs of about this many bytes.
+HASH_BYTES = 1 << 18
 
 BASE = np.uint64(0x9E3779B97F4A7C13)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -53,7 +55,7 @@ def powers(base: np.uint64, count: int) -> np.ndarray:
     """``base`` to the powers 0 to count - 1, modulo 2^64."""
     known = _POWERS.get(int(base))
     if known is None or len(known) < count:
-        known = np.full(max(count, SLICE_BYTES + 1), base, dtype=np.uint64)
+        known = np.full(max(count, HASH_BYTES + 1), base, dtype=np.uint64)
         known[0] = 1
         known = np.cumprod(known, dtype=np.uint64)
         if count <= 4 * SLICE_BYTES:
@@ -75,23 +77,32 @@ class Words:
         self.data = data
         self.text_ends = text_ends
         inside = np.zeros(len(data) + 1, dtype=bool)
-        coded = codes[data]
-        inside[:-1] = coded != 0
-        before = np.zeros(len(data) + 1, dtype=bool)
-        before[1:] = inside[:-1]
-        cuts = text_ends[text_ends < len(data)]
-        before[cuts] = False
-        self.starts = np.flatnonzero(inside & ~before)
-        after = np.zeros(len(data) + 1, dtype=bool)
-        after[:-1] = inside[1:]
-        after[cuts[cuts > 0] - 1] = False
-        self.ends = np.flatnonzero(inside & ~after) + 1
+        inside[:-1] = (codes != 0)[data]
+        edge = inside.copy()
+        edge[1:] ^= inside[:-1]
+        # Two texts may touch inside a run of word bytes: a word ends there and another begins.
+        cuts = text_ends[(text_ends > 0) & (text_ends < len(data))]
+        cuts = np.unique(cuts[inside[cuts] & inside[cuts - 1]])
+        borders = np.flatnonzero(edge)
+        if len(cuts):
+            borders = np.sort(np.concatenate((borders, cuts, cuts)))
+        self.starts, self.ends = borders[::2].copy(), borders[1::2].copy()
         self.offsets = np.concatenate(([0], np.searchsorted(self.starts, text_ends)))
-        if len(self.starts):
-            sums = np.add.reduceat(coded * powers(BASE, len(data)), self.starts)
-            self.hashes = mix(sums * powers(INVERSE, len(data))[self.starts])
-        else:
-            self.hashes = np.zeros(0, dtype=np.uint64)
+        self.hashes = self._hashes(codes)
+
+    def _hashes(self, codes: np.ndarray) -> np.ndarray:
+        """A hash per word. About a slice of bytes is worked on at a time, however long the texts are."""
+        hashes = np.empty(len(self.starts), dtype=np.uint64)
+        first = 0
+        while first < len(self.starts):
+            begin = self.starts[first]
+            after = max(int(np.searchsorted(self.ends, begin + HASH_BYTES, side="right")), first + 1)
+            coded = codes[self.data[begin:self.ends[after - 1]]]
+            places = self.starts[first:after] - begin
+            coded *= powers(BASE, len(coded))
+            hashes[first:after] = mix(np.add.reduceat(coded, places) * powers(INVERSE, len(coded))[places])
+            first = after
+        return hashes
 
     def text_of_word(self) -> np.ndarray:
         """The index of the text that holds each word."""
