@@ -85,10 +85,10 @@ def pack(lengths: DataFrame, doc_id: str = "doc_id", n_tokens: str = "n_tokens",
         F.floor((F.col("start") + F.col("number")) / rows).alias("batch"))
 
 
-def counted_once(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """(doc_id, n_tokens) of all documents, stored so that texts are encoded only once."""
+def counted_once(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id") -> DataFrame:
+    """(``doc_id``, n_tokens) of all documents, stored so that texts are encoded only once."""
     path = run_dir(docs.sparkSession, "token-counts")
-    token_counts(docs.select("doc_id", "text"), tokenizer_path).write.parquet(path)
+    token_counts(docs.select(doc_id, "text"), tokenizer_path).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
