@@ -8,7 +8,8 @@ Pairs to count come from prefixes: two sets can only reach the threshold if they
 their first, rarest n-grams. Documents with equal sets are one node throughout. Among the nodes
 that share a prefix n-gram, each is first compared with the one that has the fewest rarer
 n-grams, the least edited copy. Only nodes that this leaves in different components are then
-compared with each other. So large groups of copies need few comparisons and no link is lost.
+compared with each other, and only if small bitmaps of their sets don't rule out a link. So large
+groups of copies need few comparisons and no link is lost.
 Prefixes are the first part to be counted: a pair that shares too little there is done.
 """
 
@@ -35,6 +36,8 @@ SLICES = 16
 FRAGMENTS = 4
 # Bits of the table that rules out documents without a possible partner: 8 MB whatever the input.
 ID_BITS = 1 << 26
+# Numbers of 64 bits in the bitmap of a set.
+BITMAP = 8
 # The sides of pairs that a node is on.
 ONE, OTHER = 1, 2
 
@@ -124,11 +127,11 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     docs = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
     order = spark.sparkContext.broadcast(gram_order(docs, size))
 
-    docs.mapInArrow(_profiles(order, size, percent), "doc bigint, node bigint, n bigint, prefix array<bigint>"
+    docs.mapInArrow(_profiles(order, size, percent), "doc bigint, node bigint, n bigint, prefix array<bigint>, bits array<bigint>"
                     ).write.parquet(f"{work}/profiles")
     profiles = spark.read.parquet(f"{work}/profiles")
     nodes = profiles.filter("node is not null").groupBy("node").agg(F.min("doc").alias("first"))
-    (profiles.filter("node is not null").select("node", "n", "prefix").dropDuplicates(["node"])
+    (profiles.filter("node is not null").select("node", "n", "prefix", "bits").dropDuplicates(["node"])
      .write.parquet(f"{work}/sets"))
     prefixes = spark.read.parquet(f"{work}/sets").select("node", "n", F.posexplode("prefix").alias("at", "gram"))
     shared = prefixes.groupBy("gram").count().filter("count > 1").select("gram")
@@ -146,10 +149,11 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     split = placed.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
-    apart = placed.join(split.select("gram"), "gram")
+    apart = placed.join(split.select("gram"), "gram").join(spark.read.parquet(f"{work}/sets").select("node", "bits"), "node")
     a, b = apart.alias("a"), apart.alias("b")
     across = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.root") < F.col("b.root"))
                     & _may_link(F.col("a.n"), F.col("a.at"), F.col("b.n"), F.col("b.at"), percent)
+                    & _bitmaps_allow(F.col("a.n"), F.col("a.bits"), F.col("b.n"), F.col("b.bits"), percent)
                     ).select(F.col("a.node").alias("one"), F.col("b.node").alias("other"), "a.n", F.col("b.n").alias("m"))
     others = _linked(_still_open(across, rare, percent), docs, profiles, order, size, percent, f"{work}/across")
     if not others.isEmpty():
@@ -172,6 +176,22 @@ def _may_link(n: Column, at: Column, m: Column, other_at: Column, percent: int)
     return most * (100 + percent) >= (n + m) * percent
 
 
+def set_bitmap(hashes: np.ndarray) -> np.ndarray:
+    """A bit per cell of hashes that says whether the set has an odd number of n-grams there."""
+    cells = np.bincount((hashes % np.uint64(64 * BITMAP)).astype(np.int64), minlength=64 * BITMAP)
+    return np.packbits((cells & 1).astype(np.uint8)).view(np.int64)
+
+
+def _bitmaps_allow(n: Column, bits: Column, m: Column, other_bits: Column, percent: int) -> Column:
+    """Whether two sets can reach the threshold, given their bitmaps.
+
+    A cell in which they differ holds an n-gram that only one of them has, so they share at most half
+    of what n + m leaves beyond these cells.
+    """
+    differing = sum((F.bit_count(bits[i].bitwiseXOR(other_bits[i])) for i in range(BITMAP)), F.lit(0))
+    return (n + m - differing) * (100 + percent) >= (n + m) * 2 * percent
+
+
 def _still_open(pairs: DataFrame, rare: DataFrame, percent: int) -> DataFrame:
     """The distinct pairs that can reach the threshold, given all they share of their prefixes.
 
@@ -268,7 +288,7 @@ def _profiles(order: Broadcast, size: int, percent: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranked = order.value
         for batch in batches:
-            names, sizes, counts, prefixes = [], [], [], [np.zeros(0, dtype=np.uint64)]
+            names, sizes, counts, prefixes, bitmaps = [], [], [], [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
             for hashes in gram_sets(batch.column("text"), size):
                 count = len(hashes)
                 # A partner shares at least percent / 100 of the set.
@@ -277,10 +297,12 @@ def _profiles(order: Broadcast, size: int, percent: int):
                 sizes.append(count)
                 counts.append(prefix)
                 prefixes.append(ranked.keys(hashes)[:prefix])
+                bitmaps.append(set_bitmap(hashes))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc"), pa.array(names, pa.int64()), pa.array(sizes, pa.int64()),
-                 lists_of(pa.array(np.concatenate(prefixes).view(np.int64)), np.array(counts))],
-                names=["doc", "node", "n", "prefix"])
+                 lists_of(pa.array(np.concatenate(prefixes).view(np.int64)), np.array(counts)),
+                 lists_of(pa.array(np.concatenate(bitmaps)), np.full(len(names), BITMAP))],
+                names=["doc", "node", "n", "prefix", "bits"])
 
     return rows
 
