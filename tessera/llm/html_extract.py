@@ -12,7 +12,7 @@ names that never hold an article.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -45,6 +45,10 @@ OTHER_NAMES = re.compile(
     r"nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|"
     r"subscribe|toolbar|widget)($|[\s_-])", re.IGNORECASE)
 OTHER_ROLES = {"alert", "banner", "complementary", "contentinfo", "dialog", "form", "menu", "navigation", "search"}
+# Inside an article only a whole class name counts, as words such as "share-price" may name its content.
+WHOLE_NAMES = re.compile(OTHER_NAMES.pattern.replace(r"[\s_-]", r"\s"), re.IGNORECASE)
+# Elements nested deeper than this belong to the last one that isn't, as in browsers.
+DEPTH = 512
 PUNCTUATION = re.compile(r"[.,;:!?、。，！？]")
 THRESHOLD = 0.2
 
@@ -59,6 +63,7 @@ class BlockReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]
         self.elements = 0
+        self.too_deep: Counter[str] = Counter()
         self.blocks: list[tuple[tuple[tuple[str, int], ...], str, int]] = []
         self.text: list[str] = []
         self.linked = 0
@@ -70,6 +75,10 @@ class BlockReader(HTMLParser):
             self.blocks.append((path, text, self.linked))
         self.text, self.linked = [], 0
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip sections such as <![if x]>, known or not, up to the next >."""
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
         super().close()
         self.end_block()
@@ -95,16 +104,24 @@ class BlockReader(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
+        if len(self.open) > DEPTH:
+            self.too_deep[tag] += 1
+            return
         given = dict(attrs)
+        in_article = any(t == "article" for t, _, _ in self.open)
         names = f"{given.get('class') or ''} {given.get('id') or ''}"
         other = (self.open[-1][2] or tag in OTHER_TAGS or given.get("role") in OTHER_ROLES or "hidden" in given
-                 or tag not in ("html", "body", "article", "main") and bool(OTHER_NAMES.search(names))
-                 or tag == "header" and not any(t == "article" for t, _, _ in self.open))
+                 or tag not in ("html", "body", "article", "main") and bool((WHOLE_NAMES if in_article else OTHER_NAMES).search(names))
+                 or tag == "header" and not in_article)
         self.elements += 1
         self.open.append((tag, self.elements, other))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in VOID:
+        if self.too_deep[tag]:
+            self.too_deep[tag] -= 1
+            if tag in BLOCKS:
+                self.end_block()
+        elif tag not in VOID:
             self.leave({tag}, set() if tag in BLOCKS else BLOCKS)
 
     def handle_data(self, data: str) -> None:

@@ -150,3 +150,13 @@ def test_stages_accept_an_empty_table(spark, small_dir):
     empty = spark.read.parquet(os.path.join(small_dir, "documents.parquet")).filter("doc_id < 0")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, small_dir).count() == 0
+
+
+def test_odd_markup_and_content_names():
+    page = ("<body><div class='sidebar-ads'>Buy, now.</div><article><h1>Title</h1><p class='share-price'>Price, 1.</p>"
+            "<section id='related-work'><p>Work, 2.</p></section><![foo[x]]><![if IE]><p>Text, more.</p>"
+            "<div class='share'>Share it</div></article></body>")
+    assert html_extract.main_text(page) == "Title\nPrice, 1.\nWork, 2.\nText, more."
+    assert html_extract.main_text("<div>x " * 3000).split() == ["x"] * 3000
+    deep = "<div>" * 600 + "<p>In, deep.</p>" + "</div>" * 600
+    assert html_extract.main_text(deep) == "In, deep."
