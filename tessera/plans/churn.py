@@ -10,6 +10,7 @@ on training rows only and saved under the shared folder by version.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -19,9 +20,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.timestamps import day_before, shift_to
+from tessera.operators.corrections import update_from
 from tessera.operators.stats import lower_median, roc_auc, threshold_counts
-from tessera.session import list_names, path_exists, run_dir, shared_dir
+from tessera.operators.timestamps import day_before, shift_to
+from tessera.session import path_exists, run_dir, shared_dir
+from tessera.sources.stored import StoredTable
 from tessera.sources.tables import read_table
 
 NUMERIC_FEATURES = ["credit_score", "age", "tenure", "balance", "num_products", "has_card", "is_active",
@@ -223,22 +226,16 @@ def batch_score(model: PipelineModel, scores: DataFrame, version: str) -> DataFr
                          F.lit(version).alias("model_version"))
 
 
-def write_back(scored: DataFrame, target: str) -> DataFrame:
-    """Replace the prediction table at ``target`` by key: rows of ``scored`` win over stored ones.
+def write_back(table: StoredTable, scored: DataFrame) -> DataFrame:
+    """Update the stored predictions by score_id and add the new ones; return those of ``scored``.
 
-    The merged table is written to a new version folder and read back, so the table
-    being read is never overwritten in place; re-running with the same model writes
-    the same values.
+    Rows of other ids stay as they are. Running again with the same model stores the same values.
     """
-    spark = scored.sparkSession
-    versions = sorted(int(p[1:]) for p in list_names(spark, target) if p.startswith("v") and p[1:].isdigit())
-    merged = scored
-    if versions:
-        current = spark.read.parquet(os.path.join(target, f"v{versions[-1]}"))
-        merged = current.join(scored, "score_id", "left_anti").unionByName(scored)
-    path = os.path.join(target, f"v{(versions[-1] + 1) if versions else 0}")
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    columns = [c for c in scored.columns if c != "score_id"]
+    stored = table.read()
+    added = scored.join(stored.select("score_id"), "score_id", "left_anti")
+    table.replace(update_from(stored, scored, ["score_id"], columns).unionByName(added))
+    return table.read().join(scored.select("score_id"), "score_id", "left_semi")
 
 
 def _scores(spark: SparkSession, d: str) -> DataFrame:
@@ -250,6 +247,20 @@ def _models(spark: SparkSession) -> str:
 
 
 CHURN_MODEL_VERSION = "v1"
+PREDICTIONS = "score_id bigint, new_prob double, new_pred int, model_version string"
+
+
+def model_version(scores: DataFrame) -> str:
+    """The model's version for these labelled rows: other rows get another model."""
+    labelled = _model_input(scores.filter("exited is not null"))
+    rows, digest = labelled.agg(F.count("*"), F.coalesce(F.bit_xor(F.xxhash64(*labelled.columns)), F.lit(0))).first()
+    return f"{CHURN_MODEL_VERSION}-{rows}-{digest & (2 ** 64 - 1):016x}"
+
+
+def predictions_table(spark: SparkSession, tables_dir: str) -> StoredTable:
+    """The lasting table of predictions for the scores under ``tables_dir``."""
+    name = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return StoredTable(spark, f"{shared_dir(spark)}/tables/churn-predictions-{name}", PREDICTIONS)
 
 
 def latest_score_per_customer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -299,30 +310,36 @@ def monitor_performance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def churn_model_train_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and save the churn model; scores of the held-out rows."""
-    model, test = train_churn_model(_scores(spark, tables_dir), _models(spark), CHURN_MODEL_VERSION)
+    scores = _scores(spark, tables_dir)
+    model, test = train_churn_model(scores, _models(spark), model_version(scores))
     out = apply_churn_model(model, test)
     path = run_dir(spark, "churn_test_scores")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-def _saved_or_trained(spark: SparkSession, tables_dir: str) -> PipelineModel:
-    path = os.path.join(_models(spark), CHURN_MODEL_VERSION)
+def saved_or_trained(scores: DataFrame, model_dir: str) -> tuple[PipelineModel, str]:
+    """The saved model of these scores, trained first if there is none, and its version."""
+    spark, version = scores.sparkSession, model_version(scores)
+    path = os.path.join(model_dir, version)
     if not path_exists(spark, path):
-        train_churn_model(_scores(spark, tables_dir), _models(spark), CHURN_MODEL_VERSION)
-    return PipelineModel.load(path)
+        train_churn_model(scores, model_dir, version)
+    return PipelineModel.load(path), version
 
 
 def ml_batch_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every row with the saved model version and write predictions back by score_id."""
-    model = _saved_or_trained(spark, tables_dir)
-    scored = batch_score(model, _scores(spark, tables_dir), CHURN_MODEL_VERSION)
-    return write_back(scored, run_dir(spark, "churn_predictions"))
+    scores = _scores(spark, tables_dir)
+    model, version = saved_or_trained(scores, _models(spark))
+    path = run_dir(spark, "churn-scored")
+    batch_score(model, scores, version).write.parquet(path)
+    return write_back(predictions_table(spark, tables_dir), spark.read.parquet(path))
 
 
 def ml_feature_importance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranked importances of the saved churn model."""
-    return feature_importance(_saved_or_trained(spark, tables_dir), _scores(spark, tables_dir))
+    scores = _scores(spark, tables_dir)
+    return feature_importance(saved_or_trained(scores, _models(spark))[0], scores)
 
 
 def rebased_scores_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = dt.datetime(2026, 6, 30)) -> DataFrame:

@@ -177,11 +177,12 @@ def summarize_groups(reviews: DataFrame, group: str = "truck_name", text_col: st
     first = (sentences.groupBy(group, "_norm")
              .agg(F.min(F.struct("review_id", "pos", "sentence")).alias("_first"))
              .select(group, "_norm", "_first.review_id", "_first.pos", "_first.sentence"))
-    scored = (first.select(group, "review_id", "pos", F.explode(terms("sentence")).alias("term"))
-              .join(freq, [group, "term"]).groupBy(group, "review_id", "pos").agg(F.avg("f").alias("score")))
-    w = Window.partitionBy(group).orderBy(F.desc("score"), F.asc("review_id"), F.asc("pos"))
+    # Candidates are told apart by their sentence, as rows may share an id.
+    scored = (first.select(group, "_norm", "review_id", "pos", F.explode(terms("sentence")).alias("term"))
+              .join(freq, [group, "term"]).groupBy(group, "_norm", "review_id", "pos").agg(F.avg("f").alias("score")))
+    w = Window.partitionBy(group).orderBy(F.desc("score"), F.asc("review_id"), F.asc("pos"), F.asc("_norm"))
     top = (scored.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k)
-           .join(first, [group, "review_id", "pos"]))
+           .join(first.select(group, "_norm", "sentence"), [group, "_norm"]))
     sizes = reviews.groupBy(group).agg(F.count(F.lit(1)).alias("reviews"))
     return (top.groupBy(group)
             .agg(F.sort_array(F.collect_list(F.struct("review_id", "pos", "sentence"))).alias("_s"))

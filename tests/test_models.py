@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from conftest import data_root
 from tessera.operators.stats import roc_auc
 from tessera.plans import anomaly, churn, fraud, shop
+from tessera.sources.stored import StoredTable
+from tessera.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +36,20 @@ def test_batch_score_rewrites_the_same_values(spark, sf_dir):
     assert first.exceptAll(second).count() == 0
 
 
+def test_predictions_are_updated_in_place(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "predictions"), churn.PREDICTIONS)
+    scored = lambda *rows: spark.createDataFrame(rows, churn.PREDICTIONS)
+    churn.write_back(table, scored((1, 0.1, 0, "a"), (2, 0.2, 0, "a")))
+    found = churn.write_back(table, scored((2, 0.9, 1, "b"), (3, None, None, "b")))
+    assert sorted(map(tuple, found.collect())) == [(2, 0.9, 1, "b"), (3, None, None, "b")]
+    assert sorted(map(tuple, table.read().collect())) == [(1, 0.1, 0, "a"), (2, 0.9, 1, "b"), (3, None, None, "b")]
+
+
+def test_other_scores_get_another_model(spark, sf_dir, odd_dir):
+    scores, others = (read_table(spark, d, "churn_scores") for d in (sf_dir, odd_dir))
+    assert churn.model_version(scores) == churn.model_version(scores.repartition(3)) != churn.model_version(others)
+
+
 def test_fraud_model_ranks_frauds_first(spark, big_dir):
     scored = fraud.fraud_model_train_job(spark, big_dir)
     frauds = scored.filter(F.col("is_fraud") == 1).count()
