@@ -145,15 +145,16 @@ def regression_metrics(df: DataFrame, actual: str, predicted: str, groups: list[
     """RMSE, MAE and MAPE (a fraction, skipping zero actuals) per group and overall.
 
     Rows without an actual value are left out. One aggregation computes all three per
-    group (``rollup`` adds the overall row, with null group columns); values are
-    rounded to 4 decimals.
+    group and overall. ``level`` is the number of columns that a row is grouped by, which
+    tells a null group from the overall row. Values are rounded to 4 decimals.
     """
     err = F.col(predicted) - F.col(actual)
     scored = df.filter(F.col(actual).isNotNull() & F.col(predicted).isNotNull())
     ape = F.when(F.col(actual) != 0, F.abs(err / F.col(actual)))
     return (scored.rollup(*groups)
             .agg(F.count(F.lit(1)).alias("n"), F.round(F.sqrt(F.avg(err * err)), 4).alias("rmse"),
-                 F.round(F.avg(F.abs(err)), 4).alias("mae"), F.round(F.avg(ape), 4).alias("mape")))
+                 F.round(F.avg(F.abs(err)), 4).alias("mae"), F.round(F.avg(ape), 4).alias("mape"),
+                 (F.lit(len(groups)) - F.bit_count(F.grouping_id())).cast("int").alias("level")))
 
 
 def ml_regression_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -95,7 +95,7 @@ def test_regression_metrics_match_numpy(spark, sf_dir):
         a = np.array([x for x, _ in pairs])
         f = np.array([y for _, y in pairs])
         nz = a != 0
-        assert out[cat].n == len(pairs)
+        assert (out[cat].n, out[cat].level) == (len(pairs), int(cat is not None))
         assert out[cat].rmse == round(float(np.sqrt(np.mean((f - a) ** 2))), 4)
         assert out[cat].mae == round(float(np.mean(np.abs(f - a))), 4)
         want_mape = round(float(np.mean(np.abs((f[nz] - a[nz]) / a[nz]))), 4) if nz.any() else None
