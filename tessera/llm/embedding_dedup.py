@@ -1,11 +1,14 @@
 """Near-duplicate embeddings by cosine, with binary codes that spare most exact comparisons.
 
+Each distinct vector gets a code once: after a random rotation, the signs of its coordinates, a
+factor that corrects the length lost by keeping signs only, and its coordinates rounded at random
+to 16 levels. The signs of one vector and the levels of another give an unbiased estimate of their
+inner product, with an error bound.
+
 Vectors that may be close meet in buckets. Each of several tables cuts space with its own random
-hyperplanes, and the number of tables follows from the recall wanted at the threshold. In a bucket,
-each vector also has a code: the signs of its coordinates after a random rotation, with a stored
-factor that corrects the length lost by keeping signs only. Code times factor gives unbiased
-estimates of inner products with an error bound. Only pairs whose bound reaches the threshold
-are computed exactly.
+hyperplanes, and the number of tables follows from the recall wanted at the threshold. Only codes
+travel to the buckets. The vectors follow for those members that have a pair whose bound reaches the
+threshold, and are then compared exactly.
 
 Buckets return sums per vector and one edge per vector, never lists of pairs.
 """
@@ -24,13 +27,15 @@ from tessera.llm.words import lists_of
 from tessera.session import run_dir
 from tessera.sources.tables import read_table
 
-RECALL = 0.995
+RECALL = 0.999999
 # Buckets hold about this many vectors; fuller ones are split into blocks of this size.
 BUCKET_ROWS = 512
 BLOCK_ROWS = 2048
 # Standard errors between an estimate and its confidence bound.
 ERRORS = 5.0
 PAIR_ROWS = 100_000
+# Codes have at least this many signs.
+CODE_BITS = 128
 
 
 def table_shape(count: int, threshold: float, recall: float = RECALL) -> tuple[int, int]:
@@ -50,25 +55,62 @@ def bucket_numbers(vectors: np.ndarray, planes: int, tables: int) -> np.ndarray:
     return bits @ (1 << np.arange(planes, dtype=np.int64))
 
 
-def sign_codes(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rotated unit vectors, their sign codes (unit vectors too), and the correction factors.
+def binary_codes(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of unit vectors of one dimension as bytes, and their (factor, lowest level, step).
 
-    The factor is the inner product of a vector with its own code.
+    A code holds a bit per sign, then half a byte per level. The factor is the inner product of a
+    vector with its signs, taken as a unit vector. Short vectors are rotated into a larger space,
+    which narrows the error.
+    """
+    size = units.shape[1]
+    length = max(CODE_BITS, -(-size // 8) * 8)
+    rotation, _ = np.linalg.qr(np.random.default_rng(11).standard_normal((length, size)))
+    rotated = units @ rotation.T
+    low = rotated.min(axis=1, keepdims=True)
+    step = (rotated.max(axis=1, keepdims=True) - low) / 15
+    levels = np.floor((rotated - low) / step + np.random.default_rng(13).random(length)).clip(0, 15).astype(np.uint8)
+    codes = np.concatenate([np.packbits(rotated >= 0, axis=1), levels[:, ::2] << 4 | levels[:, 1::2]], axis=1)
+    factor = np.abs(rotated).sum(axis=1, keepdims=True) / math.sqrt(length)
+    return codes, np.concatenate([factor, low, step], axis=1)
+
+
+def estimated_products(codes: np.ndarray, scales: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unbiased estimates of the inner products of rows ``left`` with rows ``right``.
+
+    Also returns a standard error for each row of ``left``, from its signs and the widest step.
     """
-    size = vectors.shape[1]
-    rotation, _ = np.linalg.qr(np.random.default_rng(11).standard_normal((size, size)))
-    rotated = (vectors @ rotation).astype(np.float32)
-    codes = np.where(rotated >= 0, np.float32(1), np.float32(-1)) / np.float32(math.sqrt(size))
-    return rotated, codes, np.einsum("ij,ij->i", rotated, codes)
+    length = codes.shape[1] * 8 // 5
+    signs = np.unpackbits(codes[left, :length // 8], axis=1).astype(np.float32) * 2 - 1
+    halves = codes[right, length // 8:]
+    levels = np.stack([halves >> 4, halves & 15], axis=2).reshape(len(right), length)
+    factor = scales[left, :1]
+    rounded = (scales[right, 1:2] + scales[right, 2:] * levels).astype(np.float32)
+    products = (signs / (factor * math.sqrt(length)).astype(np.float32)) @ rounded.T
+    widest = scales[right, 2].max(initial=0)
+    return products, np.sqrt(np.maximum(1 - factor ** 2, 0) / (length - 1) + widest ** 2 / 4) / factor
+
+
+def open_members(block: pa.Table, threshold: float) -> pa.Table:
+    """Members of a bucket, or of two blocks of a full one, with a pair that may reach the threshold."""
+    codes = np.stack([np.frombuffer(v, dtype=np.uint8) for v in block.column("code").to_pylist()])
+    scales = np.stack([block.column(name).to_numpy() for name in ("factor", "lowest", "step")], axis=1)
+    part = block.column("part").to_numpy()
+    low, high = block.column("low")[0].as_py(), block.column("high")[0].as_py()
+    left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
+    products, errors = estimated_products(codes, scales, left, right)
+    near = products >= threshold - ERRORS * errors
+    if low == high:
+        np.fill_diagonal(near, False)
+    found = np.zeros(len(part), dtype=bool)
+    found[left] = near.any(axis=1)
+    found[right] |= near.any(axis=0)
+    return block.filter(pa.array(found)).select(["node", "size", "table", "bucket", "low", "high", "part"])
 
 
-def likely_pairs(left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Positions (i, j) whose inner product may reach the threshold, by the codes of ``left``."""
-    _, codes, factors = sign_codes(left)
-    rotated, _, _ = sign_codes(right)
-    estimates = (codes @ rotated.T) / factors[:, None]
-    error = np.sqrt(np.maximum(1 - factors ** 2, 0) / factors ** 2 / max(left.shape[1] - 1, 1))
-    return np.nonzero(estimates + ERRORS * error[:, None] >= threshold)
+def unit_vectors(vectors) -> np.ndarray:
+    """Stored vectors of one dimension as rows of length one."""
+    data = np.stack([np.frombuffer(v, dtype=np.float32) for v in vectors.to_pylist()]).astype(np.float64)
+    return data / np.linalg.norm(data, axis=1)[:, None]
 
 
 def compare_block(block: pa.Table, threshold: float, planes: int, tables: int) -> pa.Table:
@@ -77,12 +119,11 @@ def compare_block(block: pa.Table, threshold: float, planes: int, tables: int) -
     Returns a row per linked vector: the copies of all vectors it links with, and the first vector
     of its group. A pair that already met in an earlier table isn't counted again.
     """
-    data = np.stack([np.frombuffer(v, dtype=np.float32) for v in block.column("vector").to_pylist()]).astype(np.float64)
-    units = data / np.linalg.norm(data, axis=1)[:, None]
+    units = unit_vectors(block.column("vector"))
     part = block.column("part").to_numpy()
     low, high = block.column("low")[0].as_py(), block.column("high")[0].as_py()
     left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
-    one, other = likely_pairs(units[left], units[right], threshold)
+    one, other = np.nonzero(units[left] @ units[right].T >= threshold - 1e-9)
     one, other = left[one], right[other]
     if low == high:
         one, other = one[one < other], other[one < other]
@@ -97,8 +138,8 @@ def compare_block(block: pa.Table, threshold: float, planes: int, tables: int) -
     one, other = np.concatenate([np.zeros((2, 0), dtype=np.int64), *linked], axis=1)
 
     copies = block.column("copies").to_numpy()
-    links = np.bincount(one, copies[other], len(data)) + np.bincount(other, copies[one], len(data))
-    root = np.arange(len(data))
+    links = np.bincount(one, copies[other], len(units)) + np.bincount(other, copies[one], len(units))
+    root = np.arange(len(units))
     before = None
     while before is None or (root != before).any():
         before = root.copy()
@@ -124,6 +165,20 @@ def vector_rows(batches):
             names=["id", "node", "size", "vector"])
 
 
+def coded_vectors(batches):
+    """Each distinct vector with its code."""
+    for batch in batches:
+        sizes = batch.column("size").to_numpy()
+        codes, scales = [None] * len(sizes), np.zeros((len(sizes), 3))
+        for size in np.unique(sizes):
+            own = np.flatnonzero(sizes == size)
+            found, scales[own] = binary_codes(unit_vectors(batch.column("vector").take(pa.array(own))))
+            for at, row in zip(own.tolist(), found):
+                codes[at] = row.tobytes()
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes, pa.binary()), *map(pa.array, scales.T.copy())],
+                                         names=[*batch.schema.names, "code", "factor", "lowest", "step"])
+
+
 def similar_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding",
                     threshold: float = 0.9) -> DataFrame:
     """Links and groups of vectors with a cosine of at least ``threshold``, in double precision.
@@ -142,7 +197,10 @@ def similar_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str =
      .mapInArrow(vector_rows, "id bigint, node binary, size int, vector binary").write.parquet(f"{work}/vectors"))
     rows = spark.read.parquet(f"{work}/vectors")
     (rows.filter("node is not null").groupBy("node", "size", "vector")
-     .agg(F.min("id").alias("first"), F.count("*").alias("copies")).write.parquet(f"{work}/nodes"))
+     .agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+     .mapInArrow(coded_vectors, "node binary, size int, vector binary, first bigint, copies bigint, "
+                                "code binary, factor double, lowest double, step double")
+     .write.parquet(f"{work}/nodes"))
     nodes = spark.read.parquet(f"{work}/nodes")
     planes, tables = table_shape(nodes.count(), threshold)
 
@@ -152,21 +210,27 @@ def similar_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str =
             found = np.zeros((len(sizes), tables), dtype=np.int64)
             for size in np.unique(sizes):
                 own = np.flatnonzero(sizes == size)
-                data = np.stack([np.frombuffer(batch.column("vector")[i].as_py(), dtype=np.float32) for i in own.tolist()])
-                found[own] = bucket_numbers(data.astype(np.float64), planes, tables)
+                found[own] = bucket_numbers(unit_vectors(batch.column("vector").take(pa.array(own))), planes, tables)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, lists_of(pa.array(found.ravel()), np.full(len(sizes), tables))],
-                names=[*batch.schema.names, "buckets"])
-
-    placed = (nodes.select("node", "size", "vector", "copies")
-              .mapInArrow(buckets, "node binary, size int, vector binary, copies bigint, buckets array<bigint>")
-              .select("node", "size", "vector", "copies", F.posexplode("buckets").alias("table", "bucket")))
+                [batch.column("node"), *batch.columns[2:], lists_of(pa.array(found.ravel()), np.full(len(sizes), tables))],
+                names=["node", *batch.schema.names[2:], "buckets"])
+
+    code = ["size", "code", "factor", "lowest", "step"]
+    placed = (nodes.select("node", "vector", *code)
+              .mapInArrow(buckets, "node binary, size int, code binary, factor double, lowest double, step double, "
+                                   "buckets array<bigint>")
+              .select("node", *code, F.posexplode("buckets").alias("table", "bucket")))
     bucket = ["size", "table", "bucket"]
     blocks = placed.groupBy(*bucket).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     pairs = (placed.join(blocks, bucket).withColumn("part", F.pmod(F.xxhash64("node"), F.col("blocks")))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")))
     (pairs.groupBy(*bucket, "low", "high")
+     .applyInArrow(lambda block: open_members(block, threshold),
+                   "node binary, size int, table int, bucket bigint, low bigint, high bigint, part bigint")
+     .write.parquet(f"{work}/open"))
+    (spark.read.parquet(f"{work}/open").join(nodes.select("node", "vector", "copies"), "node")
+     .groupBy(*bucket, "low", "high")
      .applyInArrow(lambda block: compare_block(block, threshold, planes, tables), "node binary, links bigint, root binary")
      .write.parquet(f"{work}/links"))
     links = spark.read.parquet(f"{work}/links")

@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import math
 import os
 
 import numpy as np
@@ -88,13 +89,36 @@ def test_similar_vectors_match_brute_force(spark, monkeypatch):
         spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")).collect()}
     units = data.astype(np.float64) / np.linalg.norm(data.astype(np.float64), axis=1)[:, None]
     near = units @ units.T >= 0.9
-    found = sum(r.n_links for r in got.values())
-    assert 0.95 * (near.sum() - len(data)) <= found <= near.sum() - len(data)
-    assert all(got[n].n_links <= near[n].sum() - 1 for n in range(len(data)))
+    groups = np.arange(len(data))
+    for _ in groups:
+        groups = np.where(near, groups, len(data)).min(axis=1)
+    assert [got[n].n_links for n in range(len(data))] == (near.sum(axis=1) - 1).tolist()
+    assert [got[n].component_id for n in range(len(data))] == groups.tolist()
     assert all(got[n].component_id == n and got[n].n_links == 0 and got[n].kept for n in range(len(data), len(rows)))
     assert all(got[300 + n].component_id == got[n].component_id and not got[300 + n].kept for n in range(5))
 
 
+def test_links_at_the_threshold_are_found(spark):
+    random = np.random.default_rng(4)
+    one = random.standard_normal((3000, 48))
+    one /= np.linalg.norm(one, axis=1)[:, None]
+    side = random.standard_normal((3000, 48))
+    side -= (one * side).sum(axis=1)[:, None] * one
+    other = 0.9005 * one + math.sqrt(1 - 0.9005 ** 2) * side / np.linalg.norm(side, axis=1)[:, None]
+    rows = [(n, v) for n, v in enumerate(np.concatenate([one, other]).tolist())]
+    got = embedding_dedup.similar_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")).collect()
+    assert {(r.vec_id, r.component_id, r.n_links) for r in got} == {(n, n % 3000, 1) for n in range(6000)}
+
+
+def test_estimates_of_codes_are_unbiased_within_their_errors():
+    units = np.random.default_rng(5).standard_normal((600, 40))
+    units[300:] = units[:300] + 0.4 * units[300:]
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    products, errors = embedding_dedup.estimated_products(*embedding_dedup.binary_codes(units), np.arange(300), np.arange(300, 600))
+    off = (products - units[:300] @ units[300:].T) / errors
+    assert abs(off.mean()) < 0.02 and abs(np.diag(off).mean()) < 0.15 and off.std() < 1.05 and abs(off).max() < 6
+
+
 def labelled(spark, count=900):
     """Random made-up words; a third of the texts holds one of two invented insults in some form."""
     random = np.random.default_rng(2)
