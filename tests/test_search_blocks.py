@@ -4,7 +4,7 @@ import math
 import random
 import re
 
-from tessera.plans import search
+from tessera.plans import rag, search
 
 
 def _texts(count, seed):
@@ -35,3 +35,11 @@ def test_keyword_search_equals_a_loop_over_all_documents(spark):
     found = search.bm25_search(search.build_index(table), spark.createDataFrame(asked, "query_id bigint, text string, lang string"), 4, table)
     assert {(r.query_id, r.rank, r.doc_id) for r in found.collect()} == want
     assert not re.search(r"hashpartitioning\(query_id#\d+L?, doc_id", _plan(found))
+
+
+def test_all_versions_share_one_retrieval(spark, monkeypatch):
+    calls = []
+    monkeypatch.setattr(rag, "bm25_search", lambda *a: calls.append(a) or search.bm25_search(*a))
+    docs = spark.createDataFrame(list(enumerate(_texts(6, 3))), "doc_id bigint, text string")
+    turns = spark.createDataFrame([(1, 1, "user", "the w1 of w2")], "conv_id bigint, turn bigint, role string, text string")
+    assert rag.evaluate_versions(spark, turns, docs, {"one": 1, "two": 2}).count() == 2 and len(calls) == 1
