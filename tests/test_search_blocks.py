@@ -43,3 +43,13 @@ def test_all_versions_share_one_retrieval(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(_texts(6, 3))), "doc_id bigint, text string")
     turns = spark.createDataFrame([(1, 1, "user", "the w1 of w2")], "conv_id bigint, turn bigint, role string, text string")
     assert rag.evaluate_versions(spark, turns, docs, {"one": 1, "two": 2}).count() == 2 and len(calls) == 1
+
+
+def test_similar_pairs_over_several_blocks(spark, monkeypatch):
+    docs = spark.createDataFrame(list(enumerate(_texts(60, 4))), "doc_id bigint, text string")
+    whole = {(r.doc_a, r.doc_b): round(r.cosine, 9) for r in search.similar_pairs(docs).collect()}
+    monkeypatch.setattr(search, "BLOCK_DOCS", 13)
+    found = search.similar_pairs(docs)
+    rows = found.collect()
+    assert {(r.doc_a, r.doc_b): round(r.cosine, 9) for r in rows} == whole and len(rows) == len(whole) > 0
+    assert "hashpartitioning(doc_a" not in _plan(found)
