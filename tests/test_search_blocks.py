@@ -4,6 +4,9 @@ import math
 import random
 import re
 
+import pyarrow as pa
+
+from tessera.functions import text
 from tessera.plans import rag, search
 
 
@@ -53,3 +56,12 @@ def test_similar_pairs_over_several_blocks(spark, monkeypatch):
     rows = found.collect()
     assert {(r.doc_a, r.doc_b): round(r.cosine, 9) for r in rows} == whole and len(rows) == len(whole) > 0
     assert "hashpartitioning(doc_a" not in _plan(found)
+
+
+def test_chunks_leave_in_small_batches(monkeypatch):
+    monkeypatch.setattr(text, "CHARS_AT_ONCE", 100)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(30)), pa.array(["some words " * 9, None, ""] * 10)], names=["doc_id", "text"])
+    found = list(text.chunker(40, 10)([batch]))
+    assert max(len(b) for b in found) < 10
+    want = [(d, n, c) for d, t in enumerate(batch.column(1).to_pylist()) for n, c in enumerate(text.chunk_text(t, 40, 10))]
+    assert [tuple(r.values()) for b in found for r in b.to_pylist()] == want
