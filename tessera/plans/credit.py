@@ -32,6 +32,8 @@ SEGMENT_SENSITIVITY = {"housing": 0.8, "consumer": 1.3, "commercial": 1.0, "payr
 
 MAX_BROADCAST_SCENARIOS = 100_000
 SCENARIO_BUCKETS = 64
+# Parts of the loan book whose largest provisions bound the top exposures from below, at least.
+LOAN_PARTS = 256
 
 
 def distinct_loans(loans: DataFrame) -> DataFrame:
@@ -64,9 +66,12 @@ def expected_loss(loans: DataFrame) -> DataFrame:
                         .otherwise(F.col("provision") / F.col("balance"))))
 
 
-def loans_under_scenarios(loans: DataFrame, scenarios: DataFrame) -> DataFrame:
+def loans_under_scenarios(loans: DataFrame, scenarios: DataFrame, least: DataFrame | None = None) -> DataFrame:
     """Every (loan, scenario) pair with stressed PD, LGD and provision.
 
+    With ``least`` (scenario_id, least), pairs with a smaller provision are left out, as are
+    scenarios that it doesn't name.
+
     The scenario side is broadcast when its size is within the bound; otherwise both sides
     are assigned to hash buckets of the scenario id: each loan is replicated once per
     bucket and each scenario lives in one bucket, so the join is an equi-join on the
@@ -74,7 +79,10 @@ def loans_under_scenarios(loans: DataFrame, scenarios: DataFrame) -> DataFrame:
     """
     spark = loans.sparkSession
     sc = stress_factor(scenarios).select("scenario_id", "f")
-    if sc.count() <= MAX_BROADCAST_SCENARIOS:
+    few = sc.count() <= MAX_BROADCAST_SCENARIOS
+    if least is not None:
+        sc = sc.join(least, "scenario_id")
+    if few:
         pairs = loans.crossJoin(F.broadcast(sc))
     else:
         buckets = spark.range(SCENARIO_BUCKETS).withColumnRenamed("id", "_bucket")
@@ -83,8 +91,11 @@ def loans_under_scenarios(loans: DataFrame, scenarios: DataFrame) -> DataFrame:
     s = sensitivity(F.col("segment"))
     pd_s = F.least(F.lit(1.0), F.col("pd") * (1 + (F.col("f") - 1) * s))
     lgd_s = F.least(F.lit(1.0), F.col("lgd") * (1 + 0.1 * F.greatest(F.lit(0.0), F.col("f") - 1.3)))
-    return (pairs.withColumn("pd_s", pd_s).withColumn("lgd_s", lgd_s)
-            .withColumn("stressed_provision", F.col("balance") * F.col("pd_s") * F.col("lgd_s")))
+    stressed = (pairs.withColumn("pd_s", pd_s).withColumn("lgd_s", lgd_s)
+                .withColumn("stressed_provision", F.col("balance") * F.col("pd_s") * F.col("lgd_s")))
+    if least is None:
+        return stressed
+    return stressed.filter(F.col("least").isNull() | (F.col("stressed_provision") >= F.col("least"))).drop("least")
 
 
 def severity(f: F.Column) -> F.Column:
@@ -135,11 +146,23 @@ def stage_migration(loans: DataFrame, scenarios: DataFrame) -> DataFrame:
 
 
 def top_exposures(loans: DataFrame, scenarios: DataFrame, k: int = 15) -> DataFrame:
-    """The k largest stressed provisions per scenario, with risk score and share of total."""
-    book = distinct_loans(loans).filter(F.col("pd").isNotNull())
-    pairs = loans_under_scenarios(book, scenarios)
-    totals = pairs.groupBy("scenario_id").agg(F.sum("stressed_provision").alias("_total"))
-    best = top_k_per_group(pairs, ["scenario_id"], [F.desc("stressed_provision"), F.asc("loan_id")], k)
+    """The k largest stressed provisions per scenario, with risk score and share of total.
+
+    The pairs of loans and scenarios are never sorted or moved. The loan book is dealt into
+    parts, and each part gives its total and its largest provision per scenario. The k-th of
+    these largest ones is a lower bound for the top k, and only the few pairs that reach it
+    are ranked.
+    """
+    parts = max(LOAN_PARTS, 8 * k)
+    book = (distinct_loans(loans).filter(F.col("pd").isNotNull())
+            .withColumn("_part", F.pmod(F.xxhash64("loan_id"), F.lit(parts)))
+            .repartition(loans.sparkSession.sparkContext.defaultParallelism * 2, "_part"))
+    by_part = (loans_under_scenarios(book, scenarios).groupBy("scenario_id", "_part")
+               .agg(F.sum("stressed_provision").alias("_sum"), F.max("stressed_provision").alias("_most")))
+    totals = by_part.groupBy("scenario_id").agg(F.sum("_sum").alias("_total"), F.collect_list("_most").alias("_most"))
+    least = totals.select("scenario_id", F.get(F.sort_array("_most", asc=False), k - 1).alias("least"))
+    best = top_k_per_group(loans_under_scenarios(book, scenarios, least), ["scenario_id"],
+                           [F.desc("stressed_provision"), F.asc("loan_id")], k)
     risk = 100.0 * (40 * F.col("pd_s") + 30 * F.col("lgd_s") + 20 * (1 - F.col("credit_score") / 850.0)
                     + 10 * F.col("days_late") / 365.0)
     return (best.join(totals, "scenario_id")
