@@ -167,6 +167,7 @@ def summarize_groups(reviews: DataFrame, group: str = "truck_name", text_col: st
     occurrence. A candidate's score is the mean group frequency of its terms; the top
     ``k`` per group (ties by first occurrence) are joined in order of appearance. All
     steps are aggregations or per-group top-k, so groups of any size are summarised.
+    Terms travel with a hash of their sentence, and only the scores meet the texts again.
     """
     sentences = (reviews.select(group, "review_id", F.posexplode(F.split(F.col(text_col), r"(?<=[.!?])\s+"))
                                 .alias("pos", "sentence"))
@@ -176,13 +177,14 @@ def summarize_groups(reviews: DataFrame, group: str = "truck_name", text_col: st
             .groupBy(group, "term").agg(F.count(F.lit(1)).alias("f")))
     first = (sentences.groupBy(group, "_norm")
              .agg(F.min(F.struct("review_id", "pos", "sentence")).alias("_first"))
-             .select(group, "_norm", "_first.review_id", "_first.pos", "_first.sentence"))
+             .select(group, "_norm", F.xxhash64("_norm").alias("_key"), "_first.review_id", "_first.pos",
+                     "_first.sentence"))
     # Candidates are told apart by their sentence, as rows may share an id.
-    scored = (first.select(group, "_norm", "review_id", "pos", F.explode(terms("sentence")).alias("term"))
-              .join(freq, [group, "term"]).groupBy(group, "_norm", "review_id", "pos").agg(F.avg("f").alias("score")))
+    scored = (first.select(group, "_key", F.explode(terms("sentence")).alias("term"))
+              .join(freq, [group, "term"]).groupBy(group, "_key").agg(F.avg("f").alias("score")))
     w = Window.partitionBy(group).orderBy(F.desc("score"), F.asc("review_id"), F.asc("pos"), F.asc("_norm"))
-    top = (scored.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k)
-           .join(first.select(group, "_norm", "sentence"), [group, "_norm"]))
+    top = (first.join(scored, [group, "_key"])
+           .withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k))
     sizes = reviews.groupBy(group).agg(F.count(F.lit(1)).alias("reviews"))
     return (top.groupBy(group)
             .agg(F.sort_array(F.collect_list(F.struct("review_id", "pos", "sentence"))).alias("_s"))
