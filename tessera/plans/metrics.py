@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.keys import top_k_per_group
+from tessera.session import run_dir
 from tessera.sources.tables import read_table
 
 
@@ -71,13 +72,19 @@ def top_products_by_region(fact: DataFrame, year: int | None = None, k: int = 5)
 
     Without a year, the latest year in the fact is used (found in the plan, not on the
     driver). Product totals are one row per product, so the top-k step and the join
-    back hold at most ``k`` products.
+    back hold at most ``k`` products. The fact is read once: its revenue per year, product
+    and region is stored, and all steps start from there.
     """
+    spark = fact.sparkSession
+    if year is not None:
+        fact = fact.filter(F.col("sale_year") == year)
+    path = run_dir(spark, "product_revenue")
+    (fact.groupBy("sale_year", "product_key", "product_name", "region_name").agg(F.sum("amount").alias("amount"))
+     .write.parquet(path))
+    in_year = spark.read.parquet(path)
     if year is None:
-        latest = fact.agg(F.max("sale_year").alias("_year"))
-        in_year = fact.join(F.broadcast(latest), F.col("sale_year") == F.col("_year")).drop("_year")
-    else:
-        in_year = fact.filter(F.col("sale_year") == year)
+        latest = in_year.agg(F.max("sale_year").alias("_year"))
+        in_year = in_year.join(F.broadcast(latest), F.col("sale_year") == F.col("_year")).drop("_year")
     totals = in_year.groupBy("product_key", "product_name").agg(F.sum("amount").alias("product_revenue"))
     top = top_k_per_group(totals.withColumn("_all", F.lit(1)), ["_all"],
                           [F.desc("product_revenue"), F.asc("product_key")], k, "product_rank").drop("_all")
