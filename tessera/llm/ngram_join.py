@@ -254,12 +254,12 @@ def _segments(docs: DataFrame, profiles: DataFrame, pairs: DataFrame, order: Bro
                      lists_of(pa.array(np.concatenate(grams).view(np.int64)), np.array(counts))],
                     names=["node", "sides", "fragment", "grams"])
 
-    candidates = _with_marked_ids(docs, wanted)
+    candidates = with_marked_ids(docs, wanted)
     return candidates.join(wanted, "doc").select("node", "sides", "text").mapInArrow(
         rows, "node bigint, sides int, fragment int, grams array<bigint>")
 
 
-def _with_marked_ids(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+def with_marked_ids(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``docs`` without most of those that aren't in ``wanted``, so that a join shuffles few texts."""
     slot = F.pmod("doc", F.lit(ID_BITS))
     parts = wanted.groupBy(F.expr(f"pmod(doc, {ID_BITS}) div 32768").alias("part")).agg(

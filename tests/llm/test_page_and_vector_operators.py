@@ -139,6 +139,17 @@ def test_toxicity_on_held_out_documents(spark):
     assert len(scored) > 150 and right >= 0.95
 
 
+def test_toxicity_learns_from_all_labelled_documents(spark, monkeypatch):
+    counts, count = [], toxicity.entry_counts
+    monkeypatch.setattr(toxicity, "entry_counts", lambda rows: counts.append(count(rows)) or counts[0])
+    monkeypatch.setattr(toxicity, "EPOCHS", 1)
+    docs = spark.range(0, 9000, 1, 3).selectExpr("id as doc_id", "concat('b', id % 7) as text", "'en' as lang", "int(id % 3 = 0) as toxic")
+    toxicity.train(docs, docs.select("doc_id", "toxic"))
+    fitting = docs.filter("pmod(xxhash64(doc_id), 5) != 4")
+    assert counts[0][2].tolist() == [fitting.filter("toxic = 1").count(), fitting.filter("toxic = 0").count()]
+    assert counts[0][2].sum() > 7000
+
+
 def test_toxicity_of_odd_texts_and_without_labels(spark):
     docs = spark.createDataFrame([(1, None, "en"), (2, "", None), (3, "a " * 200_000, "en")], "doc_id bigint, text string, lang string")
     model = toxicity.train(docs, spark.createDataFrame([(1, None), (None, 1), (9, 1)], "doc_id bigint, toxic int"))
