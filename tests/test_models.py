@@ -50,6 +50,13 @@ def test_other_scores_get_another_model(spark, sf_dir, odd_dir):
     assert churn.model_version(scores) == churn.model_version(scores.repartition(3)) != churn.model_version(others)
 
 
+def test_fraud_features_are_stored_before_trees_grow(spark, sf_dir, tmp_path, monkeypatch):
+    read, train = [], fraud.train_fraud_model
+    monkeypatch.setattr(fraud, "train_fraud_model", lambda frame: read.extend(frame.inputFiles()) or train(frame, num_trees=2))
+    fraud.fraud_model_train(fraud.clean_swipes(spark, sf_dir), str(tmp_path))
+    assert read and all("fraud_features" in path for path in read)
+
+
 def test_fraud_model_ranks_frauds_first(spark, big_dir):
     scored = fraud.fraud_model_train_job(spark, big_dir)
     frauds = scored.filter(F.col("is_fraud") == 1).count()
