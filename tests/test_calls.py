@@ -100,3 +100,11 @@ def test_aggregate_instruction_reduces_groups_of_any_size(spark):
     assert set(out) == {"big", "one"}
     assert out["one"] == "solo"
     assert sorted(out["big"].split()) == sorted(f"w{i}" for i in range(300))
+
+
+def test_sentence_texts_do_not_travel_with_their_words(spark):
+    turns = spark.createDataFrame([(1, 1, "A lamp. A red lamp."), (1, 2, "A desk.")], "conv_id bigint, review_id bigint, review_text string")
+    summary = summarize_groups(turns, "conv_id", "review_text", 1)
+    assert summary.first().summary == "A lamp."
+    scores = [line for line in summary._jdf.queryExecution().optimizedPlan().toString().splitlines() if "avg(f#" in line]
+    assert scores and not any("_norm" in line or "sentence" in line for line in scores)
