@@ -188,6 +188,9 @@ def list_files(spark: SparkSession, path: str, pattern: str | None = None, recur
     return files
 
 
+# Tasks per core over which a folder of many small files is parsed.
+TASKS_PER_CORE = 16
+
 # File kinds the parser reads by extension; other extensions are reported as errors.
 DOCUMENT_KINDS = {"html": "html", "htm": "html", "txt": "text", "md": "text", "text": "text"}
 
@@ -200,14 +203,17 @@ def parse_documents(spark: SparkSession, path: str, pattern: str | None = None,
     HTML files (``html``) keep their visible text, titled by the ``<title>`` element.
     ``kinds`` maps lower-case extensions to a kind and replaces the default mapping.
     Empty files and other extensions get an error and no content. Decoding runs in the
-    JVM, one file per row, so files are spread over tasks like any other rows.
+    JVM, one file per row, so files are spread over tasks like any other rows. Spark gives a
+    task few small files, which cost less than starting it, so many tasks are merged into
+    ``TASKS_PER_CORE`` for each core.
     """
     from tessera.functions.text import visible_text
     kinds = kinds or DOCUMENT_KINDS
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", recursive)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    files = reader.load(path).select("path", "length", "content")
+    files = (reader.load(path).select("path", "length", "content")
+             .coalesce(TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
     ext = F.lower(F.regexp_extract("path", r"\.([^./]+)$", 1))
     kind = F.element_at(F.create_map(*[F.lit(x) for pair in kinds.items() for x in pair]), ext)
     raw = F.decode(F.col("content"), "UTF-8")

@@ -119,3 +119,14 @@ def test_parse_documents_by_kind(spark):
     assert rows["scan.pdf"] == (None, None, "unsupported file type: pdf")
     # Spark's file listing may leave zero-length files out; if listed, they are flagged.
     assert rows.get("blank.html", (None, None, "empty file")) == (None, None, "empty file")
+
+
+def test_many_small_documents_share_tasks(spark, monkeypatch):
+    from tessera.sources import files
+    monkeypatch.setattr(files, "TASKS_PER_CORE", 1)
+    folder, cores = tempfile.mkdtemp(prefix="docs-"), spark.sparkContext.defaultParallelism
+    for n in range(33 * cores):
+        _write(folder, f"{n}.txt", f"note {n}")
+    parsed = files.parse_documents(spark, folder)
+    assert parsed.rdd.getNumPartitions() <= cores
+    assert {r.content for r in parsed.collect()} == {f"note {n}" for n in range(33 * cores)}
