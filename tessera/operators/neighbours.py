@@ -180,7 +180,10 @@ def smote(df: DataFrame, id_col: str, label: str, features: Sequence[str], work_
     features as doubles.
     """
     feats = list(features)
-    base = df.select(F.col(id_col), F.col(label), *[F.col(c).cast("double").alias(c) for c in feats])
+    # Read by every step below: stored, so that the plan behind ``df`` runs once.
+    (df.select(F.col(id_col), F.col(label), *[F.col(c).cast("double").alias(c) for c in feats])
+     .write.mode("overwrite").parquet(f"{work_dir}/rows"))
+    base = df.sparkSession.read.parquet(f"{work_dir}/rows")
     counts = base.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
     class_sizes = {row[label]: row["n"] for row in counts.collect()}
     need = sum(n for cls, n in class_sizes.items() if cls != minority) - class_sizes.get(minority, 0)

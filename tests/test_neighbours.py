@@ -128,3 +128,10 @@ def test_smote_is_repeatable(spark, frame):
     def ordered(df):
         return sorted(map(tuple, df.collect()), key=lambda t: (t[0], -1 if t[1] is None else t[1]))
     assert ordered(a) == ordered(b)
+
+
+def test_smote_runs_the_plan_of_its_rows_once(frame, tmp_path):
+    frame.write.parquet(str(tmp_path / "source"))
+    source = frame.sparkSession.read.parquet(str(tmp_path / "source"))
+    out = smote(source, "id", "label", FEATURES, str(tmp_path / "work"), minority=1, k=3)
+    assert out.inputFiles() and all("/work/" in path for path in out.inputFiles())
