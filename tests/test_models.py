@@ -57,6 +57,14 @@ def test_fraud_features_are_stored_before_trees_grow(spark, sf_dir, tmp_path, mo
     assert read and all("fraud_features" in path for path in read)
 
 
+def test_fraud_features_read_stored_swipes(spark, sf_dir, tmp_path, monkeypatch):
+    read, features, train = [], fraud.fraud_training_frame, fraud.train_fraud_model
+    monkeypatch.setattr(fraud, "fraud_training_frame", lambda swipes: read.extend(swipes.inputFiles()) or features(swipes))
+    monkeypatch.setattr(fraud, "train_fraud_model", lambda frame: train(frame, num_trees=2))
+    fraud.fraud_model_train(fraud.clean_swipes(spark, sf_dir), str(tmp_path))
+    assert read and all("fraud_swipes" in path for path in read)
+
+
 def test_fraud_model_ranks_frauds_first(spark, big_dir):
     scored = fraud.fraud_model_train_job(spark, big_dir)
     frauds = scored.filter(F.col("is_fraud") == 1).count()
